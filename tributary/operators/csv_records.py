@@ -22,16 +22,26 @@ def _records_array(landed: DataFrame, keep) -> DataFrame:
     return landed.select(*keep, split_records(decode_utf8(F.col("content"))).alias("_records"))
 
 
+def _explode_fields(df: DataFrame, keep) -> DataFrame:
+    # The generator itself yields each record's fields, so filters that later
+    # jobs put on decoded values reference generated columns and are never
+    # rewritten into copies of the field-cutting expression.  The outer form
+    # keeps the optimizer from inferring "array is not empty" filters that it
+    # would push below the projection and evaluate a second time.
+    return df.select(
+        *keep,
+        F.posexplode_outer(F.transform("_records", split_fields)).alias("record_no", "fields"),
+    ).where(F.col("record_no").isNotNull())
+
+
 def csv_records(landed: DataFrame, keep=FILE_KEYS) -> DataFrame:
     """Every record of every file, header included.
 
     Columns: ``keep..., record_no bigint, fields array<string>``.
     Zero-byte files give no rows.
     """
-    recs = _records_array(landed, keep)
-    return recs.select(*keep, F.posexplode("_records").alias("record_no", "_body")).select(
-        *keep, F.col("record_no").cast("long").alias("record_no"), split_fields(F.col("_body")).alias("fields")
-    )
+    exploded = _explode_fields(_records_array(landed, keep), keep)
+    return exploded.select(*keep, F.col("record_no").cast("long").alias("record_no"), "fields")
 
 
 def csv_fields(landed: DataFrame) -> DataFrame:
@@ -46,14 +56,11 @@ def csv_data_records(landed: DataFrame, keep=FILE_KEYS) -> DataFrame:
     fields array<string>``.  The header is cut once per file, before the
     records are exploded.
     """
-    recs = _records_array(landed, keep).where(F.size("_records") > 1)
+    recs = _records_array(landed, keep)
     with_header = recs.select(*keep, "_records", split_fields(F.get("_records", 0)).alias("header"))
-    exploded = with_header.select(*keep, "header", F.posexplode("_records").alias("record_no", "_body"))
+    exploded = _explode_fields(with_header, [*keep, "header"])
     return exploded.where(F.col("record_no") >= 1).select(
-        *keep,
-        "header",
-        F.col("record_no").cast("long").alias("record_no"),
-        split_fields(F.col("_body")).alias("fields"),
+        *keep, "header", F.col("record_no").cast("long").alias("record_no"), "fields"
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.csv import decode_utf8, is_utf8, join_fields, split_fields, split_records
 from tributary.operators.people import people_outcomes
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, spread_small_scan
 
 
 def scan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +60,9 @@ def csv_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     no records); ``n_bad`` counts data records that the quarantine ETL
     rejects.
     """
-    lf = read_table(spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "content", "landed_at"])
+    lf = spread_small_scan(
+        read_table(spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "content", "landed_at"])
+    )
     files = _file_headers(lf).select(
         "file_id",
         "folder",
@@ -96,7 +98,7 @@ def header_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     Headers compare exactly (case, spaces, Unicode); files with no records
     are left out.
     """
-    lf = read_table(spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "content"])
+    lf = spread_small_scan(read_table(spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "content"]))
     heads = _file_headers(lf).where(F.col("_header").isNotNull())
     return heads.groupBy(join_fields(F.col("_header")).alias("header")).agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("n_records").cast("long").alias("n_records")
@@ -112,7 +114,7 @@ def repeated_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     partial aggregation, so a group holding a large share of all files is
     combined map-side; the join back is one row per group.
     """
-    lf = read_table(spark, tables_dir, "landed_files", ["file_id", "content", "landed_at"])
+    lf = spread_small_scan(read_table(spark, tables_dir, "landed_files", ["file_id", "content", "landed_at"]))
     keyed = lf.where(F.octet_length("content") > 0).select(
         "file_id",
         "landed_at",

@@ -27,7 +27,7 @@ from tributary.operators.people import (
 )
 from tributary.session import work_dir
 from tributary.sinks.text import write_ordered_text
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, spread_small_scan
 
 # The folder the strict job reads when none is given.
 DEFAULT_STRICT_FOLDER = "/srv/landing/people/verified"
@@ -37,10 +37,14 @@ DEFAULT_CONCAT_FOLDER = "/srv/landing/people/main"
 DEFAULT_WINDOW = (dt.datetime(2026, 11, 1), dt.datetime(2026, 12, 1))
 
 
-def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(
+def _landed(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    landed = read_table(
         spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "content", "landed_at"]
     )
+    if folder is not None:
+        # Filtering before spreading keeps the filter in the Parquet scan.
+        landed = landed.where(F.col("folder") == folder)
+    return spread_small_scan(landed)
 
 
 # ---------------------------------------------------------------------------
@@ -70,7 +74,7 @@ def concat_files(spark: SparkSession, tables_dir: str, folder: str = DEFAULT_CON
     ``ordinal`` numbers the rows 1..N: each file's records form one
     contiguous block in record order, files in (landed_at, file_id) order.
     """
-    landed = _landed(spark, tables_dir).where(F.col("folder") == folder)
+    landed = _landed(spark, tables_dir, folder)
     data = recs.csv_data_records(landed, keep=("file_id", "landed_at"))
     numbered = with_ordinal(data.select("file_id", "landed_at", "record_no", "fields"), ["landed_at", "file_id", "record_no"])
     return numbered.select("file_id", "record_no", "fields", "ordinal")
@@ -154,7 +158,7 @@ def csv_people_etl(spark: SparkSession, tables_dir: str, folder: str = DEFAULT_S
     Any invalid record fails the run; otherwise the rows are written to a
     new table under the checkpoint folder and returned from there.
     """
-    landed = _landed(spark, tables_dir).where(F.col("folder") == folder)
+    landed = _landed(spark, tables_dir, folder)
     out = work_dir(spark, "csv_people_etl")
     run_strict_etl(landed, out)
     return spark.read.parquet(out)
@@ -183,8 +187,10 @@ def csv_people_incremental(
     ``end`` there as the start of the next window; consecutive windows
     cover each file exactly once.  Returns this window's people rows.
     """
-    landed = _landed(spark, tables_dir).where(
-        (F.col("landed_at") > F.lit(start)) & (F.col("landed_at") <= F.lit(end))
+    landed = spread_small_scan(
+        read_table(spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "content", "landed_at"]).where(
+            (F.col("landed_at") > F.lit(start)) & (F.col("landed_at") <= F.lit(end))
+        )
     )
     out = output_path or work_dir(spark, "csv_people_incremental")
     window_id = f"{start.isoformat()}_{end.isoformat()}".replace(":", "")

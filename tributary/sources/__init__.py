@@ -2,7 +2,7 @@
 
 from tributary.sources.files import read_directory, stream_directory, stream_table
 from tributary.sources.ranges import expand_ranges, range_source, row_count_range
-from tributary.sources.tables import LANDED_FILE_COLUMNS, read_table, table_path, table_schema
+from tributary.sources.tables import LANDED_FILE_COLUMNS, read_table, spread_small_scan, table_path, table_schema
 
 __all__ = [
     "read_directory",
@@ -13,6 +13,7 @@ __all__ = [
     "row_count_range",
     "LANDED_FILE_COLUMNS",
     "read_table",
+    "spread_small_scan",
     "table_path",
     "table_schema",
 ]

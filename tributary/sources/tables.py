@@ -33,3 +33,18 @@ def read_table(
 def table_schema(spark: SparkSession, tables_dir: str, name: str):
     """The table's schema, for building a stream reader over the same layout."""
     return spark.read.parquet(table_path(tables_dir, name)).schema
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer tasks than cores over all cores.
+
+    A table stored as one row group is scanned by a single task, and
+    CPU-heavy per-row work after it (cutting CSV, exact products) would then
+    run on one core.  Such an input is small by construction, so a
+    round-robin repartition is cheap; a large table already has a task per
+    split and is returned untouched, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
