@@ -129,3 +129,26 @@ def repeated_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.join(groups, ["_digest", "_len"]).select(
         "file_id", F.col("_first.file_id").alias("first_file_id"), F.col("copies").cast("long")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB; each table is a view under its own name).
+
+# Every landed file with its size and mtime.
+FILE_LISTING_SQL = """
+SELECT file_id, folder, file_name, octet_length(content) AS n_bytes, modified_at FROM landed_files
+"""
+
+# Files whose mtime is later than their landing.
+CHANGED_AFTER_LANDING_SQL = """
+SELECT file_id, folder, file_name, landed_at, modified_at FROM landed_files WHERE modified_at > landed_at
+"""
+
+# Members of groups of byte-identical non-empty files, with the group's
+# first landing and size.
+REPEATED_FILES_SQL = """
+WITH g AS (
+  SELECT content, count(*) AS copies, arg_min(file_id, (landed_at, file_id)) AS first_file_id
+  FROM landed_files WHERE octet_length(content) > 0 GROUP BY content HAVING count(*) >= 2)
+SELECT f.file_id, g.first_file_id, g.copies FROM landed_files f JOIN g ON f.content = g.content
+"""

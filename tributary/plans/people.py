@@ -242,7 +242,7 @@ def rejected_files(landed: DataFrame) -> DataFrame:
     )
 
 
-def csv_people_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+def csv_people_to_text(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Each folder's valid people as ordered ``GoodRecord(first,last,age)``
     lines: ``folder, line_no, line``.
 
@@ -260,7 +260,7 @@ def csv_people_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     numbered = with_ordinal(valid, ["landed_at", "file_id", "record_no"], name="line_no", within=["folder"])
     lines = numbered.select("folder", "line_no", "line")
-    out = work_dir(spark, "csv_people_to_text")
+    out = output_path or work_dir(spark, "csv_people_to_text")
     write_ordered_text(lines, ["folder", "line_no"], "line", out, by_folder="folder")
     return lines
 

@@ -121,3 +121,43 @@ def merge_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     shuffle.
     """
     return records_source(spark, tables_dir).unionByName(decoded_people(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB; each table is a view under its own name).  The
+# tests compare the jobs above with these statements.
+
+# The person feed bound to (name, age).
+RAW_PERSONS_SQL = "SELECT name, age FROM raw_people"
+
+# The feed through the two example steps: upper-case name, age + 1.
+MAPPED_PERSONS_SQL = "SELECT person_id, upper(name) AS name, age + 1 AS age FROM raw_people"
+
+# Feed names split at single spaces after trailing spaces are stripped.
+SPLIT_NAMES_SQL = """
+SELECT person_id,
+       CASE WHEN error IS NULL THEN parts[1] END AS first_name,
+       CASE WHEN error IS NULL THEN parts[2] END AS last_name,
+       age, error
+FROM (SELECT person_id, age, parts,
+             CASE WHEN name IS NULL THEN 'missing_name'
+                  WHEN age IS NULL THEN 'missing_age'
+                  WHEN len(parts) < 2 THEN 'bad_name' END AS error
+      FROM (SELECT person_id, name, age, string_split(rtrim(name, ' '), ' ') AS parts
+            FROM raw_people))
+"""
+
+# The printed form of every valid person.
+PERSON_LINES_SQL = f"""
+SELECT person_id,
+       'GoodRecord(' || first_name || ',' || last_name || ',' || CAST(age AS VARCHAR) || ')' AS line
+FROM ({SPLIT_NAMES_SQL}) WHERE error IS NULL
+"""
+
+# The printed lines numbered in person_id order.
+NUMBERED_PERSON_LINES_SQL = f"""
+SELECT row_number() OVER (ORDER BY person_id, line) AS line_no, line FROM ({PERSON_LINES_SQL})
+"""
+
+# What a recording callback holds after every person was handed to it.
+RECORDED_PERSONS_SQL = "SELECT person_id, name, age FROM raw_people"

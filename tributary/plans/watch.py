@@ -157,3 +157,54 @@ def missed_creations(spark: SparkSession, tables_dir: str) -> DataFrame:
         & (F.col("next_landed_at").isNull() | (F.col("_created_at") < F.col("next_landed_at")))
     )
     return new.join(creations, reported, "left_anti").select("file_id", "folder", "file_name", "landed_at")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB; each table is a view under its own name).
+
+# Creation events projected to their path.
+CREATION_EVENTS_SQL = "SELECT folder, path, observed_at FROM folder_changes WHERE change = 'Creation'"
+
+# Distinct creations in watched folders after the watch started.
+WATCHED_CREATIONS_SQL = """
+SELECT DISTINCT c.folder, c.path, c.observed_at
+FROM folder_changes c JOIN watched_folders w ON c.folder = w.folder
+WHERE c.change = 'Creation' AND w.watch_started_at IS NOT NULL AND c.observed_at > w.watch_started_at
+"""
+
+# The listing at watch start plus the creations afterwards.
+BACKFILL_AND_WATCH_SQL = f"""
+SELECT l.folder, l.folder || '/' || l.file_name AS path, 'listing' AS source, l.landed_at AS seen_at
+FROM landed_files l JOIN watched_folders w ON l.folder = w.folder
+WHERE w.watch_started_at IS NOT NULL AND l.landed_at <= w.watch_started_at
+UNION ALL
+SELECT folder, path, 'watch' AS source, observed_at AS seen_at FROM ({WATCHED_CREATIONS_SQL})
+"""
+
+# What each folder held at 2026-12-01 00:00 UTC (the default moment).
+FOLDER_LISTING_AT_SQL = """
+WITH latest AS (
+  SELECT folder, file_name, arg_max(file_id, (landed_at, file_id)) AS file_id, max(landed_at) AS landed_at
+  FROM landed_files WHERE landed_at <= TIMESTAMPTZ '2026-12-01 00:00:00+00' GROUP BY folder, file_name)
+SELECT l.folder, l.file_name, l.file_id, l.landed_at FROM latest l
+WHERE NOT EXISTS (
+  SELECT 1 FROM folder_changes c
+  WHERE c.change = 'Deletion' AND c.path = l.folder || '/' || l.file_name
+    AND c.observed_at >= l.landed_at AND c.observed_at <= TIMESTAMPTZ '2026-12-01 00:00:00+00')
+"""
+
+# New files in watched folders with no creation event before the name's
+# next landing.
+MISSED_CREATIONS_SQL = """
+WITH new_files AS (
+  SELECT l.file_id, l.folder, l.file_name, l.landed_at,
+         lead(l.landed_at) OVER (PARTITION BY l.folder, l.file_name ORDER BY l.landed_at, l.file_id) AS next_landed_at
+  FROM landed_files l)
+SELECT n.file_id, n.folder, n.file_name, n.landed_at
+FROM new_files n JOIN watched_folders w ON n.folder = w.folder
+WHERE w.watch_started_at IS NOT NULL AND n.landed_at > w.watch_started_at
+  AND NOT EXISTS (
+    SELECT 1 FROM folder_changes c
+    WHERE c.change = 'Creation' AND c.path = n.folder || '/' || n.file_name
+      AND c.observed_at >= n.landed_at AND (n.next_landed_at IS NULL OR c.observed_at < n.next_landed_at))
+"""
