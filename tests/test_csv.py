@@ -7,8 +7,9 @@ from helpers import bag, landed_frame
 
 from tributary.operators.csv_records import csv_data_records, csv_fields, csv_header_map
 
-# Three small people files in the landing layout: header name,age, quoted
-# names, bare ages, LF line ends and no final newline.
+# Three small people files (names made up for the test) in the landing
+# layout: header name,age, quoted names, bare ages, LF line ends and no
+# final newline.
 PEOPLE_FILES = [
     b'name,age\n"John Wick",60\n"Peter Parker",18\n"Tony Stark",60',
     b'name,age\n"Naruto Uzumaki",16\n"Sasuke Uchiha",18\n"Sakura Haruno",16',

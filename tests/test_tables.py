@@ -203,3 +203,17 @@ def test_write_lines_text(spark, tables, scratch):
     assert [r.line_no for r in rows] == list(range(1, len(rows) + 1))
     assert read_ordered_text(out) == "".join(r.line + "\n" for r in rows)
     assert glob.glob(os.path.join(out, "part-*"))
+
+
+def test_quarantine_side_and_rejected_files(spark, tables):
+    folder, landed, oc = tables
+    exp = Counter(
+        (o["folder"], o["file_id"], o["file_name"], o["record_no"], o["error"], tuple(o["fields"])) for o in oc if o["error"]
+    )
+    assert _bag(people.csv_people_quarantine(spark, folder).collect()) == exp
+    rejected = {}
+    for r in landed.itertuples():
+        recs = file_records(r.content)
+        if recs and recs[0] != ["name", "age"]:
+            rejected[r.file_id] = ",".join(recs[0])
+    assert {r.file_id: r.header for r in people.declared_header_rejected_files(spark, folder).collect()} == rejected

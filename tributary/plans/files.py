@@ -132,7 +132,7 @@ def repeated_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB; each table is a view under its own name).
+# Equivalent SQL (DuckDB; each table is a view under its own name).
 
 # Every landed file with its size and mtime.
 FILE_LISTING_SQL = """

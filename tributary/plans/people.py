@@ -174,6 +174,21 @@ def csv_people_etl_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     return read_people(spark, out)
 
 
+def csv_people_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine side of the quarantine ETL, as its own result:
+    ``folder, file_id, file_name, record_no, error, fields`` for every data
+    record that fails decoding or name splitting, for review or replay."""
+    out = work_dir(spark, "csv_people_quarantine")
+    write_outcomes(people_outcomes(_landed(spark, tables_dir)), out)
+    return read_quarantine(spark, out)
+
+
+def declared_header_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files the declared-header mode rejects whole: ``file_id, header``
+    for every file with records whose header is not exactly ``name,age``."""
+    return rejected_files(_landed(spark, tables_dir))
+
+
 def csv_people_incremental(
     spark: SparkSession,
     tables_dir: str,

@@ -124,7 +124,7 @@ def merge_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB; each table is a view under its own name).  The
+# Equivalent SQL (DuckDB; each table is a view under its own name).  The
 # tests compare the jobs above with these statements.
 
 # The person feed bound to (name, age).

@@ -160,7 +160,7 @@ def missed_creations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB; each table is a view under its own name).
+# Equivalent SQL (DuckDB; each table is a view under its own name).
 
 # Creation events projected to their path.
 CREATION_EVENTS_SQL = "SELECT folder, path, observed_at FROM folder_changes WHERE change = 'Creation'"
