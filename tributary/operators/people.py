@@ -123,3 +123,23 @@ def valid_people(outcomes: DataFrame) -> DataFrame:
 def quarantined(outcomes: DataFrame) -> DataFrame:
     """The quarantine rows: records with an error, with the error and fields."""
     return outcomes.where(F.col("error").isNotNull()).select(*QUARANTINE_COLUMNS)
+
+
+def declared_people(rows: DataFrame, name: str = "name", age: str = "age") -> DataFrame:
+    """People from rows whose columns were declared (``read_csv_directory``).
+
+    ``name`` and ``age`` are string columns.  A null age (a short row) is
+    missing_age and a null name missing_name; ages parse strictly and names
+    split as everywhere else.  Adds ``age`` (int), ``first_name``,
+    ``last_name`` and ``error``.
+    """
+    staged = rows.withColumn("_age_text", F.col(age)).withColumn("name", F.col(name))
+    with_error = staged.withColumns(
+        {
+            "age": strict_int(F.col("_age_text")),
+            "error": F.when(F.col("name").isNull(), F.lit(MISSING_NAME))
+            .when(F.col("_age_text").isNull(), F.lit(MISSING_AGE))
+            .when(strict_int(F.col("_age_text")).isNull(), F.lit(BAD_AGE)),
+        }
+    ).drop("_age_text")
+    return split_people(with_error)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.csv import decode_utf8, is_utf8, join_fields, split_fields, split_records
-from tributary.operators.people import people_outcomes
+from tributary.operators.people import decode_fields, split_people
+from tributary.session import reliable_checkpoint
 from tributary.sources.tables import read_table, spread_small_scan
 
 
@@ -58,37 +59,48 @@ def csv_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``header`` is record 0's fields joined with ',' (null when the file has
     no records); ``n_bad`` counts data records that the quarantine ETL
-    rejects.
+    rejects.  One pass: each file's data records are decoded in the task
+    that read it (a file without any keeps one empty row) and aggregated
+    back per file; the partial aggregation leaves one row per file to
+    shuffle, and the content is read once.
     """
-    lf = spread_small_scan(
-        read_table(spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "content", "landed_at"])
+    lf = spread_small_scan(read_table(spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "content"]))
+    staged = lf.select(
+        "file_id",
+        "folder",
+        "file_name",
+        is_utf8(F.col("content")).alias("utf8_ok"),
+        split_records(decode_utf8(F.col("content"))).alias("_records"),
+    )
+    with_header = staged.select(
+        "file_id", "folder", "file_name", "utf8_ok", "_records", split_fields(F.get("_records", 0)).alias("header")
     )
-    files = _file_headers(lf).select(
+    data = F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))
+    exploded = with_header.select(
         "file_id",
         "folder",
         "file_name",
         "utf8_ok",
-        join_fields(F.col("_header")).alias("header"),
-        F.coalesce(F.array_contains("_header", "name"), F.lit(False)).alias("has_name"),
-        F.coalesce(F.array_contains("_header", "age"), F.lit(False)).alias("has_age"),
-        "n_records",
+        "header",
+        F.posexplode_outer(F.transform(data, split_fields)).alias("_i", "fields"),
     )
-    bad = (
-        people_outcomes(lf, keep=("file_id",))
-        .where(F.col("error").isNotNull())
-        .groupBy("file_id")
-        .agg(F.count(F.lit(1)).alias("n_bad"))
+    decoded = split_people(decode_fields(exploded))
+    is_record = F.col("fields").isNotNull()
+    per_file = decoded.groupBy("file_id", "folder", "file_name", "utf8_ok", join_fields(F.col("header")).alias("header")).agg(
+        F.count(F.when(is_record, F.lit(1))).alias("n_records"),
+        F.count(F.when(is_record & F.col("error").isNotNull(), F.lit(1))).alias("n_bad"),
+        F.first("header").alias("_fields"),
     )
-    return files.join(bad, "file_id", "left").select(
+    return per_file.select(
         "file_id",
         "folder",
         "file_name",
         "utf8_ok",
         "header",
-        "has_name",
-        "has_age",
-        "n_records",
-        F.coalesce(F.col("n_bad"), F.lit(0)).cast("long").alias("n_bad"),
+        F.coalesce(F.array_contains("_fields", "name"), F.lit(False)).alias("has_name"),
+        F.coalesce(F.array_contains("_fields", "age"), F.lit(False)).alias("has_age"),
+        F.col("n_records").cast("long").alias("n_records"),
+        F.col("n_bad").cast("long").alias("n_bad"),
     )
 
 
@@ -115,11 +127,15 @@ def repeated_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     combined map-side; the join back is one row per group.
     """
     lf = spread_small_scan(read_table(spark, tables_dir, "landed_files", ["file_id", "content", "landed_at"]))
-    keyed = lf.where(F.octet_length("content") > 0).select(
-        "file_id",
-        "landed_at",
-        F.sha2(F.col("content"), 256).alias("_digest"),
-        F.octet_length("content").alias("_len"),
+    # The content is read and hashed once; the 60-byte rows are kept in the
+    # checkpoint folder for the grouping and the join back.
+    keyed = reliable_checkpoint(
+        lf.where(F.octet_length("content") > 0).select(
+            "file_id",
+            "landed_at",
+            F.sha2(F.col("content"), 256).alias("_digest"),
+            F.octet_length("content").alias("_len"),
+        )
     )
     groups = (
         keyed.groupBy("_digest", "_len")

@@ -76,7 +76,11 @@ def concat_files(spark: SparkSession, tables_dir: str, folder: str = DEFAULT_CON
     """
     landed = _landed(spark, tables_dir, folder)
     data = recs.csv_data_records(landed, keep=("file_id", "landed_at"))
-    numbered = with_ordinal(data.select("file_id", "landed_at", "record_no", "fields"), ["landed_at", "file_id", "record_no"])
+    numbered = with_ordinal(
+        data.select("file_id", "landed_at", "record_no", "fields"),
+        ["landed_at", "file_id", "record_no"],
+        materialize_input=True,
+    )
     return numbered.select("file_id", "record_no", "fields", "ordinal")
 
 
@@ -107,15 +111,23 @@ def write_outcomes(outcomes: DataFrame, path: str, mode: str = "errorifexists")
     outcome_rows(outcomes).write.mode(mode).partitionBy(OUTCOME).parquet(path)
 
 
+# Schema of the table write_outcomes (and the ingest streams) write.
+OUTCOME_DDL = (
+    "folder string, file_id bigint, file_name string, record_no bigint, first_name string, "
+    "last_name string, age int, error string, fields array<string>, outcome string"
+)
+
+
 def read_people(spark: SparkSession, path: str) -> DataFrame:
-    """The people table written by ``write_outcomes`` (or a stream)."""
-    df = spark.read.parquet(path)
+    """The people table written by ``write_outcomes`` (or a stream); the
+    outcome partition is pruned, so quarantine files are not read."""
+    df = spark.read.schema(OUTCOME_DDL).parquet(path)
     return df.where(F.col(OUTCOME) == "valid").select(*PEOPLE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantine table written by ``write_outcomes`` (or a stream)."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(OUTCOME_DDL).parquet(path)
     return df.where(F.col(OUTCOME) == "quarantine").select(*QUARANTINE_COLUMNS)
 
 
@@ -273,7 +285,9 @@ def csv_people_to_text(spark: SparkSession, tables_dir: str, output_path: str |
         "record_no",
         record_line(F.col("first_name"), F.col("last_name"), F.col("age")).alias("line"),
     )
-    numbered = with_ordinal(valid, ["landed_at", "file_id", "record_no"], name="line_no", within=["folder"])
+    numbered = with_ordinal(
+        valid, ["landed_at", "file_id", "record_no"], name="line_no", within=["folder"], materialize_input=True
+    )
     lines = numbered.select("folder", "line_no", "line")
     out = output_path or work_dir(spark, "csv_people_to_text")
     write_ordered_text(lines, ["folder", "line_no"], "line", out, by_folder="folder")

@@ -1,11 +1,21 @@
 """Inputs: named tables, landing directories and integer ranges."""
 
-from tributary.sources.files import read_directory, stream_directory, stream_table
+from tributary.sources.files import (
+    list_directory,
+    read_csv_directory,
+    read_directory,
+    stream_directory,
+    stream_new_files,
+    stream_table,
+)
 from tributary.sources.ranges import expand_ranges, range_source, row_count_range
 from tributary.sources.tables import LANDED_FILE_COLUMNS, read_table, spread_small_scan, table_path, table_schema
 
 __all__ = [
+    "list_directory",
+    "read_csv_directory",
     "read_directory",
+    "stream_new_files",
     "stream_directory",
     "stream_table",
     "expand_ranges",
