@@ -116,3 +116,20 @@ def test_no_shuffle_in_record_cutting(spark):
     plan = csv_fields(landed_frame(spark, PEOPLE_FILES))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan
+
+
+def test_first_record_is_the_header(spark):
+    from pyspark.sql import functions as F
+
+    from tributary.functions.csv import decode_utf8, first_record, split_fields
+
+    rng = random.Random(9)
+    alphabet = ['a', ' ', ',', '"', '\n', '\r']
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))).encode() for _ in range(300)] + EDGE_FILES
+    df = landed_frame(spark, texts).select(
+        "file_id", first_record(decode_utf8(F.col("content"))).alias("r")
+    ).select("file_id", F.when(F.col("r") != "", split_fields(F.col("r"))).alias("h"))
+    got = {r.file_id: r.h for r in df.collect()}
+    for i, t in enumerate(texts):
+        recs = parse_csv(t.decode("utf-8", "replace"))
+        assert got[1000 + i] == (recs[0] if recs else None)

@@ -4,6 +4,7 @@ from tributary.functions.csv import (
     FIELD_PATTERN,
     RECORD_PATTERN,
     decode_utf8,
+    first_record,
     is_utf8,
     join_fields,
     split_fields,
@@ -24,6 +25,7 @@ __all__ = [
     "FIELD_PATTERN",
     "RECORD_PATTERN",
     "decode_utf8",
+    "first_record",
     "is_utf8",
     "join_fields",
     "split_fields",

@@ -55,6 +55,19 @@ def split_records(text: Column) -> Column:
     )
 
 
+# The first record: completely empty lines skipped, then one record.
+FIRST_RECORD_PATTERN = r"\A(?:\r?\n)*+(" + _FIELD + "(?:," + _FIELD + r")*+)"
+
+
+def first_record(text: Column) -> Column:
+    """The text's first record body (its header), '' when it has none.
+
+    Only the start of the text is scanned, so reading headers costs far
+    less than cutting every record.
+    """
+    return F.regexp_extract(text, FIRST_RECORD_PATTERN, 1)
+
+
 def split_fields(record: Column) -> Column:
     """array<string> of a record body's unquoted field values."""
     prefixed = F.concat(F.lit(","), record)

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.csv import decode_utf8, is_utf8, join_fields, split_records, split_fields
+from tributary.functions.csv import decode_utf8, first_record, join_fields, split_fields
 from tributary.functions.people import record_line
 from tributary.operators import csv_records as recs
 from tributary.operators.chunks import with_ordinal
@@ -261,9 +261,11 @@ def csv_people_declared_header(spark: SparkSession, tables_dir: str) -> DataFram
 def rejected_files(landed: DataFrame) -> DataFrame:
     """Files with records whose header is not exactly ``name,age``:
     ``file_id, header`` (the header's fields joined with ',')."""
-    heads = landed.select(
-        "file_id", split_fields(F.get(split_records(decode_utf8(F.col("content"))), 0)).alias("h")
-    ).where(F.col("h").isNotNull())
+    heads = (
+        landed.select("file_id", first_record(decode_utf8(F.col("content"))).alias("_first"))
+        .where(F.col("_first") != "")
+        .select("file_id", split_fields(F.col("_first")).alias("h"))
+    )
     return heads.where(F.col("h") != F.array(F.lit("name"), F.lit("age"))).select(
         "file_id", join_fields(F.col("h")).alias("header")
     )
