@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.people import RAW_PERSON_DDL, record_line
 from tributary.operators.chunks import with_ordinal
+from tributary.operators.merge import merge
 from tributary.operators.people import decode_records as decode_records_op
 from tributary.operators.people import split_raw_people
 from tributary.session import work_dir
@@ -120,7 +121,7 @@ def merge_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     UNION ALL: every record from either side is kept, with no tag and no
     shuffle.
     """
-    return records_source(spark, tables_dir).unionByName(decoded_people(spark, tables_dir))
+    return merge(records_source(spark, tables_dir), decoded_people(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------
