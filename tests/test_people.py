@@ -119,3 +119,22 @@ def test_strict_etl_fails_and_writes_nothing(spark, scratch):
     committed = os.path.exists(os.path.join(out, "_SUCCESS"))
     parts = [p for p in os.listdir(out) if p.startswith("part-")] if os.path.exists(out) else []
     assert not committed and not parts
+
+
+def test_map_records_chains_column_and_pandas_steps(spark):
+    from tributary.operators.steps import pandas_step
+    from tributary.plans.records import map_records, next_year, upper_name
+
+    df = spark.createDataFrame([(1, "a b", 3), (2, None, None), (1, "a b", 3)], "person_id bigint, name string, age int")
+
+    def initials(pdf):
+        return pdf.assign(name=pdf["name"].map(lambda s: None if s is None else "".join(w[0] for w in s.split())))
+
+    out = map_records(df, upper_name, next_year, pandas_step(initials, "person_id bigint, name string, age int"))
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "AB", 4), (1, "AB", 4), (2, None, None)]
+
+    def drop_one(pdf):
+        return pdf.iloc[1:]
+
+    with pytest.raises(Exception):
+        map_records(df, pandas_step(drop_one, "person_id bigint, name string, age int")).collect()
