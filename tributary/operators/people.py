@@ -9,7 +9,7 @@ jobs then fail on it, and the quarantine jobs route it aside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.people import (
@@ -20,7 +20,8 @@ from tributary.functions.people import (
     split_name,
     strict_int,
 )
-from tributary.operators.csv_records import FILE_KEYS, csv_data_records, value_for_key
+from tributary.functions.csv import decode_utf8, split_fields, split_records
+from tributary.operators.csv_records import FILE_KEYS, value_for_key
 
 # Columns of the people table that the CSV ETL jobs write.
 PEOPLE_COLUMNS = (
@@ -64,9 +65,10 @@ def decode_fields(records: DataFrame) -> DataFrame:
 
 
 def decode_records(landed: DataFrame) -> DataFrame:
-    """``file_id, record_no, name, age, error`` for every data record."""
-    return decode_fields(csv_data_records(landed, keep=("file_id",))).select(
-        "file_id", "record_no", "name", "age", "error"
+    """``file_id, record_no, name, age, error`` for every data record
+    (decode errors only; the name's shape is not checked here)."""
+    return decoded_records(landed, keep=("file_id",)).select(
+        "file_id", "record_no", "name", "age", F.col("decode_error").alias("error")
     )
 
 
@@ -104,6 +106,96 @@ def split_raw_people(raw: DataFrame) -> DataFrame:
     return split_people(with_error)
 
 
+def _decoded_records(header: Column, bodies: Column) -> Column:
+    """array<struct> of decoded data records, computed inside one generator
+    input: each record's fields, name, age, decode error and full error.
+
+    Decoding inside the array (rather than in projections above the
+    explode) means the values are computed once per record, and filters on
+    ``error`` read a generated column instead of re-running the decode.
+    """
+    fields = F.transform(bodies, split_fields)
+    keyed = F.transform(
+        fields,
+        lambda f: F.struct(
+            f.alias("fields"),
+            value_for_key(header, f, "name").alias("name"),
+            value_for_key(header, f, "age").alias("age_text"),
+        ),
+    )
+    typed = F.transform(
+        keyed,
+        lambda r: F.struct(
+            r["fields"].alias("fields"),
+            r["name"].alias("name"),
+            r["age_text"].alias("age_text"),
+            strict_int(r["age_text"]).alias("age"),
+            split_name(r["name"]).alias("parts"),
+        ),
+    )
+
+    def decode_error(r):
+        return (
+            F.when(r["name"].isNull(), F.lit(MISSING_NAME))
+            .when(r["age_text"].isNull(), F.lit(MISSING_AGE))
+            .when(r["age"].isNull(), F.lit(BAD_AGE))
+        )
+
+    with_errors = F.transform(
+        typed,
+        lambda r: F.struct(
+            r["fields"].alias("fields"),
+            r["name"].alias("name"),
+            r["age"].alias("age"),
+            r["parts"].alias("parts"),
+            decode_error(r).alias("decode_error"),
+        ),
+    )
+    return F.transform(
+        with_errors,
+        lambda r: F.struct(
+            r["fields"].alias("fields"),
+            r["name"].alias("name"),
+            r["age"].alias("age"),
+            r["decode_error"].alias("decode_error"),
+            F.coalesce(r["decode_error"], F.when(r["parts"].isNull(), F.lit(BAD_NAME))).alias("error"),
+            r["parts"].alias("parts"),
+        ),
+    )
+
+
+def decoded_records(landed: DataFrame, keep=FILE_KEYS, keep_empty_files: bool = False) -> DataFrame:
+    """Every data record of every file, decoded in the task that read it.
+
+    Columns: ``keep..., header, record_no, fields, name, age, decode_error,
+    error, first_name, last_name``.  ``decode_error`` covers missing_name,
+    missing_age and bad_age; ``error`` adds bad_name; on any error both
+    names are null.  With ``keep_empty_files`` a file without data records
+    keeps one row whose ``record_no`` is null.
+    """
+    recs = landed.select(*keep, split_records(decode_utf8(F.col("content"))).alias("_records"))
+    with_header = recs.select(*keep, "_records", split_fields(F.get("_records", 0)).alias("header"))
+    bodies = F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))
+    exploded = with_header.select(
+        *keep, "header", F.posexplode_outer(_decoded_records(F.col("header"), bodies)).alias("_i", "_r")
+    )
+    if not keep_empty_files:
+        exploded = exploded.where(F.col("_i").isNotNull())
+    ok = F.col("_r.error").isNull()
+    return exploded.select(
+        *keep,
+        "header",
+        (F.col("_i") + 1).cast("long").alias("record_no"),
+        F.col("_r.fields").alias("fields"),
+        F.col("_r.name").alias("name"),
+        F.col("_r.age").alias("age"),
+        F.col("_r.decode_error").alias("decode_error"),
+        F.col("_r.error").alias("error"),
+        F.when(ok, F.col("_r.parts.first_name")).alias("first_name"),
+        F.when(ok, F.col("_r.parts.last_name")).alias("last_name"),
+    )
+
+
 def people_outcomes(landed: DataFrame, keep=FILE_KEYS) -> DataFrame:
     """Every data record of every file with its decoded person or its error.
 
@@ -111,8 +203,9 @@ def people_outcomes(landed: DataFrame, keep=FILE_KEYS) -> DataFrame:
     last_name, error``.  This is the single per-record result that the
     strict, quarantine, reporting and streaming jobs all read from.
     """
-    decoded = decode_fields(csv_data_records(landed, keep=keep))
-    return split_people(decoded).drop("header")
+    return decoded_records(landed, keep).select(
+        *keep, "record_no", "fields", "name", "age", "first_name", "last_name", "error"
+    )
 
 
 def valid_people(outcomes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.csv import decode_utf8, is_utf8, join_fields, split_fields, split_records
-from tributary.operators.people import decode_fields, split_people
+from tributary.operators.people import decoded_records
 from tributary.session import reliable_checkpoint
 from tributary.sources.tables import read_table, spread_small_scan
 
@@ -65,26 +65,8 @@ def csv_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     shuffle, and the content is read once.
     """
     lf = spread_small_scan(read_table(spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "content"]))
-    staged = lf.select(
-        "file_id",
-        "folder",
-        "file_name",
-        is_utf8(F.col("content")).alias("utf8_ok"),
-        split_records(decode_utf8(F.col("content"))).alias("_records"),
-    )
-    with_header = staged.select(
-        "file_id", "folder", "file_name", "utf8_ok", "_records", split_fields(F.get("_records", 0)).alias("header")
-    )
-    data = F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))
-    exploded = with_header.select(
-        "file_id",
-        "folder",
-        "file_name",
-        "utf8_ok",
-        "header",
-        F.posexplode_outer(F.transform(data, split_fields)).alias("_i", "fields"),
-    )
-    decoded = split_people(decode_fields(exploded))
+    staged = lf.select("file_id", "folder", "file_name", "content", is_utf8(F.col("content")).alias("utf8_ok"))
+    decoded = decoded_records(staged, keep=("file_id", "folder", "file_name", "utf8_ok"), keep_empty_files=True)
     is_record = F.col("fields").isNotNull()
     per_file = decoded.groupBy("file_id", "folder", "file_name", "utf8_ok", join_fields(F.col("header")).alias("header")).agg(
         F.count(F.when(is_record, F.lit(1))).alias("n_records"),
