@@ -11,8 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tributary.session import default_partitions
-
 
 def write_ordered_text(
     df: DataFrame,
@@ -28,8 +26,8 @@ def write_ordered_text(
     (``<path>/<col>=<value>/``), each holding its own lines in order; the
     order columns must then start with ``by_folder``.
     """
-    n = partitions or default_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     cols = ([by_folder] if by_folder else []) + [line]
     writer = ranged.select(*cols).write.mode("overwrite")
     if by_folder:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tributary.plans.watch import new_creations
-from tributary.streaming.people import _trigger, pinned_watch_starts
+from tributary.streaming.people import _trigger, pinned_watch_starts, start_with_state_partitions
 
 
 def watched_creations(events_stream: DataFrame, starts: DataFrame, max_disorder: str | None = None) -> DataFrame:
@@ -32,13 +32,16 @@ def start_watch_directory(
     checkpoint_path: str,
     trigger: dict | None = None,
     max_disorder: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Stream new creations in watched folders to a Parquet table, exactly once.
 
     Watch start times are pinned beside the checkpoint on first start.
+    ``state_partitions`` sets the deduplication state's partition count on
+    the first start.
     """
     spark = events_stream.sparkSession
     starts = pinned_watch_starts(spark, watched, checkpoint_path.rstrip("/") + "_watch_starts")
     rows = watched_creations(events_stream, starts, max_disorder)
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint_path).outputMode("append")
-    return _trigger(writer, trigger).start(output_path)
+    return start_with_state_partitions(lambda: _trigger(writer, trigger).start(output_path), spark, state_partitions)
