@@ -83,21 +83,32 @@ def csv_header_map(landed: DataFrame) -> DataFrame:
     One row per record and distinct header key among the positions the record
     has: ``file_id, record_no, key, value``.  A repeated key keeps the value
     at its last position; fields beyond the header are ignored.
+
+    Per file, each header position learns where its key occurs next (once,
+    before the records are exploded); a record then keeps position i when
+    that next occurrence lies beyond the record's own width.
     """
-    recs = csv_data_records(landed, keep=("file_id",))
+    recs = _records_array(landed, ("file_id",))
+    with_header = recs.select("file_id", "_records", split_fields(F.get("_records", 0)).alias("header"))
+    no_next = F.lit(1 << 30)
+    next_same = F.transform(
+        "header",
+        lambda k, i: F.coalesce(
+            F.nullif(F.array_position(F.slice(F.col("header"), i + 2, F.size("header")), k), F.lit(0)) + i,
+            no_next,
+        ),
+    )
+    staged = with_header.select("file_id", "_records", "header", next_same.alias("_next"))
+    exploded = _explode_fields(staged, ["file_id", "header", "_next"]).where(F.col("record_no") >= 1)
     width = _bound_width(F.col("header"), F.col("fields"))
     idx = F.when(width > 0, F.sequence(F.lit(0), width - 1)).otherwise(F.array().cast("array<int>"))
-    # Keep position i when its key does not occur again before `width`.
-    last_positions = F.filter(
-        idx,
-        lambda i: F.array_position(
-            F.slice(F.col("header"), i + 2, F.greatest(width - i - 1, F.lit(0))),
-            F.element_at(F.col("header"), i + 1),
-        )
-        == 0,
-    )
-    return recs.select(
-        "file_id", "record_no", "header", "fields", F.explode(last_positions).alias("_i")
+    last_positions = F.filter(idx, lambda i: F.element_at(F.col("_next"), i + 1) >= width)
+    return exploded.select(
+        "file_id",
+        F.col("record_no").cast("long").alias("record_no"),
+        "header",
+        "fields",
+        F.explode(last_positions).alias("_i"),
     ).select(
         "file_id",
         "record_no",
