@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.operators.chunks import CHUNK, join_small, range_chunks
+from tributary.operators.chunks import CHUNK, chunk_edges, range_chunks
 from tributary.sources.tables import read_table
 
 CREATION = "Creation"
@@ -117,18 +117,19 @@ def next_landing(landed: DataFrame) -> DataFrame:
 
     Computed per balanced chunk of (folder, name, landed_at) order with a
     carry across chunk boundaries, so a name that lands extremely often is
-    not one task's work.
+    not one task's work.  Only a name whose landings continue in the next
+    chunk needs a carry (its first landing there); there are fewer such
+    names than chunks, so the carry table is broadcast.
     """
     keys = ["folder", "file_name"]
     order = ["landed_at", "file_id"]
     chunked = range_chunks(landed, keys + order)
     within = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     local = chunked.withColumn("_next_in_chunk", F.lead("landed_at").over(within))
-    # First landing of each name in each chunk, then the next chunk's first.
-    firsts = chunked.groupBy(*keys, CHUNK).agg(F.min("landed_at").alias("_first"))
-    after = Window.partitionBy(*keys).orderBy(CHUNK)
-    carry = firsts.withColumn("_next_chunk_first", F.lead("_first").over(after)).drop("_first")
-    joined = join_small(local, carry, keys + [CHUNK], "left")
+    carry = chunk_edges(chunked, keys, order).select(
+        CHUNK, *keys, F.col("_next_first.landed_at").alias("_next_chunk_first")
+    )
+    joined = local.join(F.broadcast(carry), keys + [CHUNK], "left")
     return joined.withColumn(
         "next_landed_at", F.coalesce(F.col("_next_in_chunk"), F.col("_next_chunk_first"))
     ).drop(CHUNK, "_next_in_chunk", "_next_chunk_first")
