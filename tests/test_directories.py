@@ -7,7 +7,7 @@ import time
 import pytest
 
 from tributary.operators.people import declared_people
-from tributary.plans.people import read_people
+from tributary.plans.people import directory_people_etl, read_people
 from tributary.sources.files import list_directory, read_csv_directory, read_directory, stream_new_files
 from tributary.streaming.people import start_people_ingest
 
@@ -61,6 +61,18 @@ def test_directory_as_landed_files(spark, scratch):
     assert {os.path.basename(r.path) for r in list_directory(spark, folder).collect()} == {"a.csv", "b.csv"}
 
 
+def test_directory_etl_reads_subfolders_by_each_header(spark, scratch):
+    root = os.path.join(scratch, "landing")
+    write(os.path.join(root, "east"), "a.csv", FILE_B)
+    write(os.path.join(root, "west", "2026"), "b file.csv", b"age,name,city\r\n41,Ada Lovelace,London\r\n", age_days=400)
+    write(os.path.join(root, "west"), "c.csv", b"name,age\nMononym,3\nX Y,2147483648\n")
+    write(os.path.join(root, "east"), "_hidden.csv", FILE_B)
+    write(os.path.join(root, "east"), ".partial.csv", FILE_B)
+    people = directory_people_etl(spark, root, output_path=os.path.join(scratch, "out"))
+    got = {(os.path.basename(r.folder), r.file_name, r.record_no, r.first_name, r.last_name, r.age) for r in people.collect()}
+    assert got == {("east", "a.csv", 1, "Tony", "Stark", 60), ("2026", "b file.csv", 1, "Ada", "Lovelace", 41)}
+
+
 def test_new_files_only_stream_keeps_its_start_listing(spark, scratch):
     folder = os.path.join(scratch, "landing")
     listing = os.path.join(scratch, "listing")

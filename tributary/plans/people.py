@@ -27,6 +27,7 @@ from tributary.operators.people import (
 )
 from tributary.session import work_dir
 from tributary.sinks.text import write_ordered_text
+from tributary.sources.files import read_directory
 from tributary.sources.tables import read_table, spread_small_scan
 
 # The folder the strict job reads when none is given.
@@ -186,6 +187,27 @@ def csv_people_etl_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     return read_people(spark, out)
 
 
+def directory_people_etl(
+    spark: SparkSession,
+    landing_dir: str,
+    output_path: str | None = None,
+    glob: str | None = None,
+) -> DataFrame:
+    """The quarantine ETL straight from a landing directory.
+
+    Every file under ``landing_dir`` (subfolders included, optionally only
+    names matching ``glob``) is read through Spark's ``binaryFile`` source,
+    so files are spread over tasks by the file listing, and each is cut by
+    its own header.  People and quarantine tables are written under
+    ``output_path`` in one pass; returns the people rows.  Spark's listing
+    skips names that start with ``_`` or ``.``.
+    """
+    landed = spread_small_scan(read_directory(spark, landing_dir, glob=glob, recursive=True))
+    out = output_path or work_dir(spark, "directory_people_etl")
+    write_outcomes(people_outcomes(landed), out)
+    return read_people(spark, out)
+
+
 def csv_people_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine side of the quarantine ETL, as its own result:
     ``folder, file_id, file_name, record_no, error, fields`` for every data
