@@ -135,7 +135,7 @@ def test_people_text_per_folder(spark, tables, scratch):
     assert sorted(written.values()) == sorted("".join(x + "\n" for x in ls) for ls in per.values())
 
 
-def test_declared_header_reads_by_position(spark, tables):
+def test_declared_header_reads_by_position(spark, tables, scratch):
     folder, landed, _ = tables
     exp = Counter()
     for r in landed.itertuples():
@@ -143,7 +143,14 @@ def test_declared_header_reads_by_position(spark, tables):
         if recs and recs[0] == ["name", "age"]:
             sub = pd.DataFrame([r._asdict()])
             exp.update(people_rows(sub))
-    assert _bag(people.csv_people_declared_header(spark, folder).collect()) == exp
+    out = os.path.join(scratch, "declared")
+    assert _bag(people.csv_people_declared_header(spark, folder, output_path=out).collect()) == exp
+    rejected = {}
+    for r in landed.itertuples():
+        recs = file_records(r.content)
+        if recs and recs[0] != ["name", "age"]:
+            rejected[r.file_id] = ",".join(recs[0])
+    assert {r.file_id: r.header for r in people.read_rejected(spark, out).collect()} == rejected
 
 
 def test_incremental_windows_compose(spark, tables, scratch):

@@ -49,8 +49,9 @@ def csv_fields(landed: DataFrame) -> DataFrame:
     return csv_records(landed, keep=("file_id",))
 
 
-def csv_data_records(landed: DataFrame, keep=FILE_KEYS) -> DataFrame:
-    """Data records (record_no >= 1), each carrying its own file's header.
+def csv_records_with_header(landed: DataFrame, keep=FILE_KEYS) -> DataFrame:
+    """Every record, header included (``record_no`` 0), each carrying its
+    own file's header.
 
     Columns: ``keep..., header array<string>, record_no bigint,
     fields array<string>``.  The header is cut once per file, before the
@@ -59,9 +60,13 @@ def csv_data_records(landed: DataFrame, keep=FILE_KEYS) -> DataFrame:
     recs = _records_array(landed, keep)
     with_header = recs.select(*keep, "_records", split_fields(F.get("_records", 0)).alias("header"))
     exploded = _explode_fields(with_header, [*keep, "header"])
-    return exploded.where(F.col("record_no") >= 1).select(
-        *keep, "header", F.col("record_no").cast("long").alias("record_no"), "fields"
-    )
+    return exploded.select(*keep, "header", F.col("record_no").cast("long").alias("record_no"), "fields")
+
+
+def csv_data_records(landed: DataFrame, keep=FILE_KEYS) -> DataFrame:
+    """Data records (record_no >= 1), each carrying its own file's header:
+    ``keep..., header, record_no, fields``."""
+    return csv_records_with_header(landed, keep).where(F.col("record_no") >= 1)
 
 
 def _bound_width(header: Column, fields: Column) -> Column:

@@ -258,26 +258,58 @@ def next_window_start(spark: SparkSession, output_path: str):
     return spark.read.parquet(f"{output_path}/windows").agg(F.max("next_start")).first()[0]
 
 
-def csv_people_declared_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+def csv_people_declared_header(
+    spark: SparkSession, tables_dir: str, output_path: str | None = None
+) -> DataFrame:
     """Fast mode for callers who declare the columns ``name,age``.
 
     Files whose header is exactly ``name``,``age`` are read by position
     (field 1 the name, field 2 the age); any other header rejects the file
-    whole.  Writes people, quarantine and rejected-file tables; returns the
-    people rows.
+    whole.  One pass over the files writes one table under ``output_path``
+    partitioned by outcome: people (``valid``), quarantine and the rejected
+    files (``rejected``: file_id and header, see ``read_rejected``).  Each
+    file's content is read once.  Returns the people rows.
     """
     from tributary.operators.people import decode_fields, split_people
 
-    landed = _landed(spark, tables_dir)
-    data = recs.csv_data_records(landed)
-    accepted = F.col("header") == F.array(F.lit("name"), F.lit("age"))
+    declared = F.array(F.lit("name"), F.lit("age"))
+    records = recs.csv_records_with_header(_landed(spark, tables_dir))
+    accepted = F.coalesce(F.col("header") == declared, F.lit(False))
+    # The data records of accepted files, and the header record of the others.
+    kept = records.where(F.when(accepted, F.col("record_no") >= 1).otherwise(F.col("record_no") == 0))
     # Reading by position is reading under the declared header.
-    positional = data.where(accepted).withColumn("header", F.array(F.lit("name"), F.lit("age")))
-    outcomes = split_people(decode_fields(positional)).drop("header")
-    out = work_dir(spark, "csv_people_declared_header")
-    write_outcomes(outcomes, f"{out}/tables")
-    rejected_files(landed).write.parquet(f"{out}/rejected")
-    return read_people(spark, f"{out}/tables")
+    staged = kept.withColumns(
+        {"_accepted": accepted, "_header_text": join_fields(F.col("header")), "header": declared}
+    )
+    decoded = split_people(decode_fields(staged))
+    ok = F.col("_accepted")
+    valid = ok & F.col("error").isNull()
+    rows = decoded.select(
+        "folder",
+        "file_id",
+        "file_name",
+        F.when(ok, F.col("record_no")).alias("record_no"),
+        F.when(valid, F.col("first_name")).alias("first_name"),
+        F.when(valid, F.col("last_name")).alias("last_name"),
+        F.when(valid, F.col("age")).alias("age"),
+        F.when(ok, F.col("error")).alias("error"),
+        F.when(ok & F.col("error").isNotNull(), F.col("fields")).alias("fields"),
+        F.when(~ok, F.col("_header_text")).alias("header"),
+        F.when(~ok, F.lit("rejected"))
+        .when(F.col("error").isNull(), F.lit("valid"))
+        .otherwise(F.lit("quarantine"))
+        .alias(OUTCOME),
+    )
+    out = output_path or work_dir(spark, "csv_people_declared_header")
+    rows.write.mode("errorifexists").partitionBy(OUTCOME).parquet(out)
+    return read_people(spark, out)
+
+
+def read_rejected(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected files written by ``csv_people_declared_header``:
+    ``file_id, header``."""
+    df = spark.read.schema("file_id bigint, header string, outcome string").parquet(path)
+    return df.where(F.col(OUTCOME) == "rejected").select("file_id", "header")
 
 
 def rejected_files(landed: DataFrame) -> DataFrame:
