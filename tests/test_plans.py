@@ -6,7 +6,7 @@ from helpers import landed_frame
 
 from tributary.operators.merge import merge
 from tributary.operators.products import running_product
-from tributary.plans import people
+from tributary.plans import numbers, people, watch
 
 
 def _plan(df):
@@ -31,3 +31,34 @@ def test_merge_is_a_union_without_exchange(spark):
     b = landed_frame(spark, [b"name,age\nC D,2"])
     plan = _plan(merge(a.select("file_id"), b.select("file_id")))
     assert "Union" in plan and "Exchange" not in plan
+
+
+def _landings(spark, n=400):
+    return spark.range(n).selectExpr(
+        "id as file_id",
+        "'/srv/a' as folder",
+        "concat('f', id % 7, '.csv') as file_name",
+        "timestamp_micros(1790000000000000 + id * 1000000) as landed_at",
+    )
+
+
+def test_next_landing_carry_is_broadcast(spark):
+    plan = _plan(watch.next_landing(_landings(spark)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_late_rows_carry_is_broadcast(spark):
+    factors = spark.range(600).selectExpr(
+        "id % 5 as series_id", "id as seq_no", "id % 3 as factor", "timestamp_micros(id * 1000000) as arrived_at"
+    )
+    plan = _plan(numbers.late_rows(factors))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_declared_header_rows_cut_each_file_once(spark):
+    landed = landed_frame(spark, [b"name,age\nA B,1", b"age,name\n2,C D", b"name,age\nE,x"])
+    plan = _plan(people.declared_header_rows(landed))
+    assert plan.count("Generate") == 1
+    assert "Union" not in plan and "Exchange" not in plan
+    outcomes = sorted(r.outcome for r in people.declared_header_rows(landed).collect())
+    assert outcomes == ["quarantine", "rejected", "valid"]

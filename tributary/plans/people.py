@@ -270,10 +270,21 @@ def csv_people_declared_header(
     files (``rejected``: file_id and header, see ``read_rejected``).  Each
     file's content is read once.  Returns the people rows.
     """
+    rows = declared_header_rows(_landed(spark, tables_dir))
+    out = output_path or work_dir(spark, "csv_people_declared_header")
+    rows.write.mode("errorifexists").partitionBy(OUTCOME).parquet(out)
+    return read_people(spark, out)
+
+
+def declared_header_rows(landed: DataFrame) -> DataFrame:
+    """The declared-header outcomes of ``landed`` in one frame: the columns
+    of ``outcome_rows`` plus ``header``, with ``outcome`` 'valid',
+    'quarantine' or 'rejected' (one row per rejected file, carrying its
+    header text).  Built from one cut of each file."""
     from tributary.operators.people import decode_fields, split_people
 
     declared = F.array(F.lit("name"), F.lit("age"))
-    records = recs.csv_records_with_header(_landed(spark, tables_dir))
+    records = recs.csv_records_with_header(landed)
     accepted = F.coalesce(F.col("header") == declared, F.lit(False))
     # The data records of accepted files, and the header record of the others.
     kept = records.where(F.when(accepted, F.col("record_no") >= 1).otherwise(F.col("record_no") == 0))
@@ -284,7 +295,7 @@ def csv_people_declared_header(
     decoded = split_people(decode_fields(staged))
     ok = F.col("_accepted")
     valid = ok & F.col("error").isNull()
-    rows = decoded.select(
+    return decoded.select(
         "folder",
         "file_id",
         "file_name",
@@ -300,9 +311,6 @@ def csv_people_declared_header(
         .otherwise(F.lit("quarantine"))
         .alias(OUTCOME),
     )
-    out = output_path or work_dir(spark, "csv_people_declared_header")
-    rows.write.mode("errorifexists").partitionBy(OUTCOME).parquet(out)
-    return read_people(spark, out)
 
 
 def read_rejected(spark: SparkSession, path: str) -> DataFrame:
