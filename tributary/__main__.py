@@ -2,7 +2,8 @@
 
     python -m tributary JOB TABLES_DIR [--output PATH] [--show N] [--checkpoint-dir DIR]
 
-JOB is one of the names listed by ``python -m tributary --list``.  The
+JOB is one of the names listed by ``python -m tributary --list``;
+``directory_people_etl`` takes a landing folder in place of TABLES_DIR.  The
 result is written as Parquet to ``--output`` (replacing what is there), or
 its first rows are printed with ``--show``.  Jobs that cut lineage or write
 side outputs use ``spark.checkpoint.dir``; pass ``--checkpoint-dir`` when
@@ -24,6 +25,7 @@ JOBS = {
     "csv_people_etl": people.csv_people_etl,
     "csv_people_etl_quarantine": people.csv_people_etl_quarantine,
     "csv_people_quarantine": people.csv_people_quarantine,
+    "directory_people_etl": people.directory_people_etl,
     "csv_people_declared_header": people.csv_people_declared_header,
     "declared_header_rejected_files": people.declared_header_rejected_files,
     "csv_people_incremental": people.csv_people_incremental,
