@@ -224,3 +224,27 @@ def test_quarantine_side_and_rejected_files(spark, tables):
         if recs and recs[0] != ["name", "age"]:
             rejected[r.file_id] = ",".join(recs[0])
     assert {r.file_id: r.header for r in people.declared_header_rejected_files(spark, folder).collect()} == rejected
+
+
+def test_incremental_rerun_returns_the_recorded_window(spark, tables, scratch):
+    folder, landed, _ = tables
+    t1, t2, t3 = dt.datetime(2026, 10, 1), dt.datetime(2026, 11, 15), dt.datetime(2027, 1, 1)
+    out = os.path.join(scratch, "inc")
+    a = _bag(people.csv_people_incremental(spark, folder, t1, t2, output_path=out).collect())
+    again = _bag(people.csv_people_incremental(spark, folder, t1, t2, output_path=out).collect())
+    b = _bag(people.csv_people_incremental(spark, folder, t2, t3, output_path=out).collect())
+    assert again == a
+    # A run that never reached the window log (an interrupted one) is ignored.
+    orphan = os.path.join(out, "tables", "window=orphan", "run=0")
+    people.write_outcomes(people.people_outcomes(people._landed(spark, folder)), orphan)
+    whole = people_rows(landed[(landed.landed_at > t1) & (landed.landed_at <= t3)])
+    assert _bag(people.read_incremental_people(spark, out).collect()) == a + b == whole
+
+
+def test_text_output_never_replaces_an_existing_folder(spark, tables, scratch):
+    folder, _, _ = tables
+    out = os.path.join(scratch, "lines")
+    records.write_lines(spark, folder, output_path=out)
+    with pytest.raises(Exception):
+        records.write_lines(spark, folder, output_path=out)
+    assert glob.glob(os.path.join(out, "part-*"))

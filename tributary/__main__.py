@@ -4,7 +4,7 @@
 
 JOB is one of the names listed by ``python -m tributary --list``;
 ``directory_people_etl`` takes a landing folder in place of TABLES_DIR.  The
-result is written as Parquet to ``--output`` (replacing what is there), or
+result is written as Parquet to the new folder ``--output``, or
 its first rows are printed with ``--show``.  Jobs that cut lineage or write
 side outputs use ``spark.checkpoint.dir``; pass ``--checkpoint-dir`` when
 the session does not set it.
@@ -68,7 +68,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tributary", description="Run one tributary job.")
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet")
-    parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--output", help="write the result as Parquet into this new folder")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints when the session has none")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -86,7 +86,7 @@ def main(argv: list[str] | None = None) -> int:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     result = JOBS[args.job](spark, args.tables_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.output and not args.show:

@@ -10,6 +10,7 @@ checkpoint folder (or a path the caller gives) and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -223,6 +224,18 @@ def declared_header_rejected_files(spark: SparkSession, tables_dir: str) -> Data
     return rejected_files(_landed(spark, tables_dir))
 
 
+WINDOWS_DDL = "window_start timestamp, next_start timestamp, run string"
+
+
+def _recorded_windows(spark: SparkSession, out: str) -> DataFrame:
+    """The window log at ``out``: one row per completed run; empty when no
+    run has completed yet."""
+    try:
+        return spark.read.schema(WINDOWS_DDL).parquet(f"{out}/windows")
+    except Exception:
+        return spark.createDataFrame([], WINDOWS_DDL)
+
+
 def csv_people_incremental(
     spark: SparkSession,
     tables_dir: str,
@@ -232,30 +245,55 @@ def csv_people_incremental(
 ) -> DataFrame:
     """Files that landed in the window ``(start, end]`` to people rows.
 
-    Appends to the people/quarantine tables at ``output_path`` and records
-    ``end`` there as the start of the next window; consecutive windows
-    cover each file exactly once.  Returns this window's people rows.
+    Adds this window's people/quarantine tables under ``output_path`` and
+    records the window in a log there, whose latest end is the start of the
+    next window; consecutive windows cover each file exactly once.  Returns
+    this window's people rows.
+
+    Each run writes a folder of its own and nothing is ever deleted.  A
+    window already in the log is not read again: its recorded run is
+    returned.  A run that failed before reaching the log left a folder
+    that the log does not name; ``read_incremental_people`` ignores it.
     """
+    out = output_path or work_dir(spark, "csv_people_incremental")
+    done = (
+        _recorded_windows(spark, out)
+        .where((F.col("window_start") == F.lit(start)) & (F.col("next_start") == F.lit(end)))
+        .select("run")
+        .first()
+    )
+    if done is not None:
+        return read_people(spark, f"{out}/tables/{done['run']}")
     landed = spread_small_scan(
         read_table(spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "content", "landed_at"]).where(
             (F.col("landed_at") > F.lit(start)) & (F.col("landed_at") <= F.lit(end))
         )
     )
-    out = output_path or work_dir(spark, "csv_people_incremental")
     window_id = f"{start.isoformat()}_{end.isoformat()}".replace(":", "")
-    batch = f"{out}/tables/window={window_id}"
-    # Each window writes its own sub-folder (replaced if the window is run
-    # again), so a retried run never appends twice.
-    outcome_rows(people_outcomes(landed)).write.mode("overwrite").partitionBy(OUTCOME).parquet(batch)
-    spark.createDataFrame([(start, end)], "window_start timestamp, next_start timestamp").write.mode(
-        "append"
-    ).parquet(f"{out}/windows")
+    run = f"window={window_id}/run={uuid.uuid4().hex}"
+    batch = f"{out}/tables/{run}"
+    write_outcomes(people_outcomes(landed), batch)
+    spark.createDataFrame([(start, end, run)], WINDOWS_DDL).write.mode("append").parquet(f"{out}/windows")
     return read_people(spark, batch)
 
 
+def read_incremental_people(spark: SparkSession, output_path: str) -> DataFrame:
+    """The people rows of every window recorded at ``output_path``, one run
+    per window (runs that never reached the log are left out)."""
+    runs = _recorded_windows(spark, output_path).select(
+        F.regexp_extract("run", r"window=([^/]*)/", 1).alias("window"),
+        F.regexp_extract("run", r"run=(.*)\z", 1).alias("run"),
+    )
+    tables = spark.read.schema(OUTCOME_DDL + ", window string, run string").option(
+        "basePath", f"{output_path}/tables"
+    ).parquet(f"{output_path}/tables")
+    people_rows = tables.where(F.col(OUTCOME) == "valid")
+    return people_rows.join(F.broadcast(runs), ["window", "run"], "left_semi").select(*PEOPLE_COLUMNS)
+
+
 def next_window_start(spark: SparkSession, output_path: str):
     """Where the next incremental run starts: the latest recorded window end."""
-    return spark.read.parquet(f"{output_path}/windows").agg(F.max("next_start")).first()[0]
+    return _recorded_windows(spark, output_path).agg(F.max("next_start")).first()[0]
 
 
 def csv_people_declared_header(
@@ -338,8 +376,9 @@ def csv_people_to_text(spark: SparkSession, tables_dir: str, output_path: str |
     lines: ``folder, line_no, line``.
 
     Lines are ordered by landed_at, file_id, record_no within a folder.
-    One text folder per landing folder is written (replacing earlier output)
-    with the lines in ``line_no`` order.
+    One text folder per landing folder is written, with the lines in
+    ``line_no`` order, under a fresh folder (``output_path``, which must not
+    exist yet, or a new one under the checkpoint folder).
     """
     outcomes = people_outcomes(_landed(spark, tables_dir))
     valid = outcomes.where(F.col("error").isNull()).select(

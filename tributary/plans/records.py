@@ -89,7 +89,9 @@ def format_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_lines(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Valid people lines ordered by person_id, as one ordered text folder.
 
-    Replaces the folder's earlier content; part files in name order hold the
+    Each run writes a fresh folder (``output_path``, which must not exist
+    yet, or a new one under the checkpoint folder), so earlier output is
+    replaced without deleting anything.  Part files in name order hold the
     lines in order, each ending in LF.  Returns ``line_no, line``.
     """
     lines = format_lines(spark, tables_dir)

@@ -20,16 +20,18 @@ def write_ordered_text(
     by_folder: str | None = None,
     partitions: int | None = None,
 ) -> None:
-    """Write column ``line`` as text at ``path``, replacing earlier output.
+    """Write column ``line`` as text into the new folder ``path``.
 
-    With ``by_folder``, one sub-folder per value of that column is written
-    (``<path>/<col>=<value>/``), each holding its own lines in order; the
-    order columns must then start with ``by_folder``.
+    The folder must not exist yet: this sink never deletes earlier output.
+    A job replaces its output by writing each run to a fresh folder and
+    handing that folder on.  With ``by_folder``, one sub-folder per value of
+    that column is written (``<path>/<col>=<value>/``), each holding its own
+    lines in order; the order columns must then start with ``by_folder``.
     """
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     ranged = ranged.sortWithinPartitions(*order)
     cols = ([by_folder] if by_folder else []) + [line]
-    writer = ranged.select(*cols).write.mode("overwrite")
+    writer = ranged.select(*cols).write.mode("errorifexists")
     if by_folder:
         writer = writer.partitionBy(by_folder)
     writer.text(path)
