@@ -62,3 +62,11 @@ def test_declared_header_rows_cut_each_file_once(spark):
     assert "Union" not in plan and "Exchange" not in plan
     outcomes = sorted(r.outcome for r in people.declared_header_rows(landed).collect())
     assert outcomes == ["quarantine", "rejected", "valid"]
+
+
+def test_flagship_decode_has_no_shuffle_and_no_python(spark):
+    landed = landed_frame(spark, [b"name,age\nA B,1\n", b"age,name\n2,C D\n"])
+    plan = _plan(people.strict_people(landed))
+    assert "Exchange" not in plan
+    assert "Python" not in plan and "ArrowEval" not in plan and "MapInArrow" not in plan
+    assert "WholeStageCodegen" in plan or "*(" in plan
