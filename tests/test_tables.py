@@ -248,3 +248,50 @@ def test_text_output_never_replaces_an_existing_folder(spark, tables, scratch):
     with pytest.raises(Exception):
         records.write_lines(spark, folder, output_path=out)
     assert glob.glob(os.path.join(out, "part-*"))
+
+
+def _brute_latency(folder):
+    landed = _table(folder, "landed_files")
+    watched = _table(folder, "watched_folders")
+    events = _table(folder, "folder_changes")
+    starts = {r.folder: r.watch_started_at for r in watched.itertuples() if not pd.isna(r.watch_started_at)}
+    polls = {r.folder: r.poll_interval_ms for r in watched.itertuples()}
+    created = defaultdict(list)
+    for r in events[events.change == "Creation"].itertuples():
+        created[r.path].append(r.observed_at)
+    by_name = defaultdict(list)
+    for r in landed.itertuples():
+        by_name[(r.folder, r.file_name)].append((r.landed_at, r.file_id))
+    delays = defaultdict(list)
+    for (fold, name), group in by_name.items():
+        if fold not in starts:
+            continue
+        group.sort()
+        for (at, _fid), nxt in zip(group, group[1:] + [None]):
+            if at <= starts[fold]:
+                continue
+            hits = [c for c in created[f"{fold}/{name}"] if c >= at and (nxt is None or c < nxt[0])]
+            delays[fold].append(None if not hits else (min(hits) - at).value // 1000 / 1000.0)
+    out = {}
+    for fold, ds in delays.items():
+        got = sorted(d for d in ds if d is not None)
+
+        def pct(p):
+            return got[max(math.ceil(p * len(got)) - 1, 0)] if got else None
+
+        out[fold] = (polls[fold], len(ds), len(got), len(ds) - len(got), pct(0.5), pct(0.95), max(got) if got else None)
+    return out
+
+
+def test_creation_latency_matches_brute_force(spark, tables):
+    from tributary.plans import watch
+
+    folder, _, _ = tables
+    got = {r.folder: tuple(r)[1:] for r in watch.creation_latency(spark, folder).collect()}
+    exp = _brute_latency(folder)
+    assert set(got) == set(exp)
+    for fold, row in exp.items():
+        for a, b in zip(got[fold], row):
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9), (fold, got[fold], row)
+    missed = Counter(r.folder for r in watch.missed_creations(spark, folder).collect())
+    assert {f: r[3] for f, r in got.items() if r[3]} == dict(missed)

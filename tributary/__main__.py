@@ -49,6 +49,7 @@ JOBS = {
     "backfill_and_watch": watch.backfill_and_watch,
     "folder_listing_at": watch.folder_listing_at,
     "missed_creations": watch.missed_creations,
+    "creation_latency": watch.creation_latency,
     "range_source": numbers.range_source,
     "merge_two_ranges": numbers.merge_two_ranges,
     "expand_ranges": numbers.expand_ranges,

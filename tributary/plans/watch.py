@@ -1,4 +1,4 @@
-"""Watcher-event jobs: creations, listings at a time, missed creations.
+"""Watcher-event jobs: creations, listings at a time, missed creations, latency.
 
 A directory watcher reports ``Creation``, ``Modification`` and ``Deletion``
 events per path.  These jobs combine those events with the table of landed
@@ -135,14 +135,11 @@ def next_landing(landed: DataFrame) -> DataFrame:
     ).drop(CHUNK, "_next_in_chunk", "_next_chunk_first")
 
 
-def missed_creations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New files in watched folders that the watcher never reported.
-
-    A file is new when it landed strictly after its folder's watch started;
-    it is missed when no Creation event for its path falls between its
-    landing (inclusive) and the next landing of the same name (exclusive).
-    """
-    watched = read_table(spark, tables_dir, "watched_folders")
+def _new_files_and_creations(spark: SparkSession, tables_dir: str, watched: DataFrame):
+    """New files of watched folders (with ``path`` and ``next_landed_at``),
+    creation events (``_cpath``, ``_created_at``) and the condition under
+    which an event reports a file: same path, at or after its landing and
+    before the name's next landing."""
     landed = read_table(spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "landed_at"])
     starts = F.broadcast(started_watches(watched))
     with_next = next_landing(landed)
@@ -157,9 +154,60 @@ def missed_creations(spark: SparkSession, tables_dir: str) -> DataFrame:
         & (F.col("_created_at") >= F.col("landed_at"))
         & (F.col("next_landed_at").isNull() | (F.col("_created_at") < F.col("next_landed_at")))
     )
+    return new, creations, reported
+
+
+def missed_creations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New files in watched folders that the watcher never reported.
+
+    A file is new when it landed strictly after its folder's watch started;
+    it is missed when no Creation event for its path falls between its
+    landing (inclusive) and the next landing of the same name (exclusive).
+    """
+    watched = read_table(spark, tables_dir, "watched_folders")
+    new, creations, reported = _new_files_and_creations(spark, tables_dir, watched)
     return new.join(creations, reported, "left_anti").select("file_id", "folder", "file_name", "landed_at")
 
 
+def creation_latency(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """How long after landing the watcher reported each watched folder's new files.
+
+    A new file's delay is the time from its landing to the first Creation
+    event that reports it (as in ``missed_creations``), in milliseconds.
+    One row per watched folder with new files: ``folder, poll_interval_ms,
+    n_new, n_reported, n_missed, p50_ms, p95_ms, max_ms``.  The
+    percentiles are ``percentile_approx`` with ``accuracy``: per folder a
+    sketch of bounded size is merged map-side, so a folder holding a large
+    share of the files is never collected into one task.
+    """
+    watched = read_table(spark, tables_dir, "watched_folders")
+    new, creations, reported = _new_files_and_creations(spark, tables_dir, watched)
+    # A path can be reported more than once; the first report counts.
+    per_file = (
+        new.join(creations, reported, "left")
+        .groupBy("folder", "file_id", "landed_at")
+        .agg(F.min("_created_at").alias("_reported_at"))
+    )
+    delay = (F.unix_micros("_reported_at") - F.unix_micros("landed_at")) / 1000.0
+    per_folder = per_file.withColumn("delay_ms", delay).groupBy("folder").agg(
+        F.count(F.lit(1)).alias("n_new"),
+        F.count("delay_ms").alias("n_reported"),
+        F.percentile_approx("delay_ms", [0.5, 0.95], accuracy).alias("_p"),
+        F.max("delay_ms").alias("max_ms"),
+    )
+    polls = F.broadcast(watched.select("folder", "poll_interval_ms"))
+    return per_folder.join(polls, "folder").select(
+        "folder",
+        "poll_interval_ms",
+        "n_new",
+        "n_reported",
+        (F.col("n_new") - F.col("n_reported")).alias("n_missed"),
+        F.get("_p", 0).alias("p50_ms"),
+        F.get("_p", 1).alias("p95_ms"),
+        "max_ms",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB; each table is a view under its own name).
 
