@@ -96,3 +96,34 @@ def test_late_rows_match_brute_force_across_chunks(spark):
         hot_chunks = chunks.where(F.col("series_id") == 7).select(CHUNK).distinct().count()
     assert hot_chunks > 1
     assert got == expected and sum(expected.values()) > 0
+
+
+def test_numbered_chunks_write_ordered_text_without_a_second_shuffle(spark, scratch):
+    import glob
+    import os
+
+    from tributary.operators.chunks import ordinal_in_chunks
+    from tributary.sinks.text import read_ordered_text, write_ordered_text
+
+    rng = random.Random(17)
+    # One folder holds about a third of the lines, so it spans several chunks.
+    rows = [("/a" if i % 3 == 0 else f"/f{rng.randrange(5)}", rng.randrange(50), i, f"line {i}") for i in range(900)]
+    df = spark.createDataFrame(rows, "folder string, k bigint, i bigint, text string")
+    with uncoalesced(spark):
+        numbered, in_chunks = ordinal_in_chunks(df, ["k", "i"], name="line_no", within=["folder"], partitions=6)
+        assert in_chunks
+        out = os.path.join(scratch, "text")
+        write_ordered_text(numbered, ["folder", "line_no"], "text", out, by_folder="folder", in_order=in_chunks)
+    expected = defaultdict(list)
+    for folder, k, i, text in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        expected[folder].append(text)
+    got = {r.folder: [] for r in numbered.select("folder").distinct().collect()}
+    for r in sorted(numbered.collect(), key=lambda r: (r.folder, r.line_no)):
+        got[r.folder].append(r.text)
+    assert got == dict(expected)
+    for folder, lines in expected.items():
+        sub = glob.glob(os.path.join(out, f"folder={folder.replace('/', '%2F')}")) or glob.glob(
+            os.path.join(out, f"folder={folder}")
+        )
+        assert sub, folder
+        assert read_ordered_text(sub[0]) == "".join(x + "\n" for x in lines)

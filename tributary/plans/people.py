@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tributary.functions.csv import decode_utf8, first_record, join_fields, split_fields
 from tributary.functions.people import record_line
 from tributary.operators import csv_records as recs
-from tributary.operators.chunks import with_ordinal
+from tributary.operators.chunks import ordinal_in_chunks, with_ordinal
 from tributary.operators.people import (
     PEOPLE_COLUMNS,
     QUARANTINE_COLUMNS,
@@ -388,12 +388,14 @@ def csv_people_to_text(spark: SparkSession, tables_dir: str, output_path: str |
         "record_no",
         record_line(F.col("first_name"), F.col("last_name"), F.col("age")).alias("line"),
     )
-    numbered = with_ordinal(
+    numbered, in_chunks = ordinal_in_chunks(
         valid, ["landed_at", "file_id", "record_no"], name="line_no", within=["folder"], materialize_input=True
     )
     lines = numbered.select("folder", "line_no", "line")
     out = output_path or work_dir(spark, "csv_people_to_text")
-    write_ordered_text(lines, ["folder", "line_no"], "line", out, by_folder="folder")
+    # Numbered lines still in their ordered chunks are written without a
+    # second range shuffle.
+    write_ordered_text(lines, ["folder", "line_no"], "line", out, by_folder="folder", in_order=in_chunks)
     return lines
 
 

@@ -19,6 +19,7 @@ def write_ordered_text(
     path: str,
     by_folder: str | None = None,
     partitions: int | None = None,
+    in_order: bool = False,
 ) -> None:
     """Write column ``line`` as text into the new folder ``path``.
 
@@ -27,8 +28,17 @@ def write_ordered_text(
     handing that folder on.  With ``by_folder``, one sub-folder per value of
     that column is written (``<path>/<col>=<value>/``), each holding its own
     lines in order; the order columns must then start with ``by_folder``.
+
+    ``in_order`` says that partition i of ``df`` already holds the i-th
+    slice of the order (as ``operators.chunks.ordinal_in_chunks`` reports);
+    the rows are then only sorted within their partitions, with no shuffle.
     """
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    if in_order:
+        ranged = df
+    elif partitions:
+        ranged = df.repartitionByRange(partitions, *order)
+    else:
+        ranged = df.repartitionByRange(*order)
     ranged = ranged.sortWithinPartitions(*order)
     cols = ([by_folder] if by_folder else []) + [line]
     writer = ranged.select(*cols).write.mode("errorifexists")
