@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.people import RAW_PERSON_DDL, record_line
-from tributary.operators.chunks import with_ordinal
+from tributary.operators.chunks import ordinal_in_chunks
 from tributary.operators.merge import merge
 from tributary.operators.people import decode_records as decode_records_op
 from tributary.operators.people import split_raw_people
@@ -95,9 +95,11 @@ def write_lines(spark: SparkSession, tables_dir: str, output_path: str | None =
     lines in order, each ending in LF.  Returns ``line_no, line``.
     """
     lines = format_lines(spark, tables_dir)
-    numbered = with_ordinal(lines, ["person_id", "line"], name="line_no").select("line_no", "line")
+    numbered, in_chunks = ordinal_in_chunks(lines, ["person_id", "line"], name="line_no")
+    numbered = numbered.select("line_no", "line")
     out = output_path or work_dir(spark, "write_lines")
-    write_ordered_text(numbered, ["line_no"], "line", out)
+    # Lines still in their ordered chunks are written without another shuffle.
+    write_ordered_text(numbered, ["line_no"], "line", out, in_order=in_chunks)
     return numbered
 
 
