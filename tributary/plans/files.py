@@ -68,17 +68,23 @@ def csv_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = lf.select("file_id", "folder", "file_name", "content", is_utf8(F.col("content")).alias("utf8_ok"))
     decoded = decoded_records(staged, keep=("file_id", "folder", "file_name", "utf8_ok"), keep_empty_files=True)
     is_record = F.col("fields").isNotNull()
-    per_file = decoded.groupBy("file_id", "folder", "file_name", "utf8_ok", join_fields(F.col("header")).alias("header")).agg(
+    # Every row of a file carries the same folder, name, encoding flag and
+    # header, so grouping by file_id alone and taking them once per file is
+    # exact; the header text is joined once per file, not once per record.
+    per_file = decoded.groupBy("file_id").agg(
+        F.first("folder").alias("folder"),
+        F.first("file_name").alias("file_name"),
+        F.first("utf8_ok").alias("utf8_ok"),
+        F.first("header").alias("_fields"),
         F.count(F.when(is_record, F.lit(1))).alias("n_records"),
         F.count(F.when(is_record & F.col("error").isNotNull(), F.lit(1))).alias("n_bad"),
-        F.first("header").alias("_fields"),
     )
     return per_file.select(
         "file_id",
         "folder",
         "file_name",
         "utf8_ok",
-        "header",
+        join_fields(F.col("_fields")).alias("header"),
         F.coalesce(F.array_contains("_fields", "name"), F.lit(False)).alias("has_name"),
         F.coalesce(F.array_contains("_fields", "age"), F.lit(False)).alias("has_age"),
         F.col("n_records").cast("long").alias("n_records"),
