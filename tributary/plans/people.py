@@ -436,10 +436,16 @@ def strict_folder_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid records per folder and error: ``folder, error, n_records, n_files``."""
     outcomes = people_outcomes(_landed(spark, tables_dir))
-    return (
+    # Counting per file first needs no distinct aggregate: a file's records
+    # are cut in one task, so this step combines to one row per file and
+    # error before any shuffle.
+    per_file = (
         outcomes.where(F.col("error").isNotNull())
-        .groupBy("folder", "error")
-        .agg(F.count(F.lit(1)).alias("n_records"), F.count_distinct("file_id").alias("n_files"))
+        .groupBy("folder", "error", "file_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return per_file.groupBy("folder", "error").agg(
+        F.sum("_n").cast("long").alias("n_records"), F.count(F.lit(1)).alias("n_files")
     )
 
 
