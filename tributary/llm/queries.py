@@ -16,6 +16,8 @@ from tributary.llm.packing import pack_documents
 from tributary.llm.quality import fit_quality, score_quality
 from tributary.llm.repeated_spans import remove_repeated_spans
 from tributary.llm.secrets import scan_secrets, span_text
+from tributary.llm.sentence_pieces import pieces_with_check
+from tributary.llm.similar_vectors import similar_vectors
 from tributary.llm.token_files import read_token_files, write_token_files
 from tributary.llm.toxicity import fit_toxicity, score_toxicity
 from tributary.llm.vector_search import nearest_vectors
@@ -91,3 +93,16 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one, by inner product of whole numbers."""
     vectors = read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"])
     return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings linked at a cosine of 0.98 or more within their label, with the one to keep."""
+    return similar_vectors(read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding", "label"]))
+
+
+def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every text encoded to sentence pieces and decoded again: number and checksum of its ids, and whether it came back."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return pieces_with_check(docs, tokenizer_file("piece_bpe_32k.model")).select(
+        "doc_id", F.expr("cast(length(pieces) div 4 as long)").alias("n_pieces"), F.crc32("pieces").alias("ids_crc32"), "round_trip"
+    )
