@@ -16,15 +16,19 @@ from tributary.llm.packing import pack_documents
 from tributary.llm.queries import tokenizer_file
 from tributary.llm.repeated_spans import remove_repeated_spans
 from tributary.llm.secrets import redact, scan_secrets
-from tributary.llm.toxicity import fit_toxicity, score_toxicity
+from tributary.llm.toxicity import fit_toxicity, without_toxic
 from tributary.session import work_dir
 from tributary.sources.tables import read_table
 
 
+def _sized(docs: DataFrame) -> DataFrame:
+    """Bring the column ``n_chars``, where there is one, up to date with the texts."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier, fitted on the labelled ones, does not reject."""
-    model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model, keep=F.col("score") < 0.5)
+    return without_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,12 +39,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 50 words or more that an earlier document has; texts without any stay as they are."""
-    return remove_repeated_spans(docs, carry=True)
+    return _sized(remove_repeated_spans(docs, keep_layout=True).select(*docs.columns))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with each secret in their texts replaced."""
-    return redact(docs, scan_secrets(docs, work_dir(spark, "secret-ledger")))
+    return _sized(redact(docs, scan_secrets(docs, work_dir(spark, "secret-ledger"))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

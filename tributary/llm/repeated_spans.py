@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tributary.llm.stored import stored
 from tributary.llm.words import RunHasher, hash_words, split_words
@@ -99,35 +100,41 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     return whole.unionByName(single).groupBy("id", "content").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def remove_repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, length: int = 50, keep_layout: bool = False, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Remove each word in a window of ``length`` words that also starts in a document with a smaller id.
 
-    Windows are judged on the texts as given.  Returns ``(id, n_words, n_removed,
-    text)`` for each row, with the kept words joined by one space.  Null, empty and
-    blank texts have no words.  Rows with equal ids don't count as earlier than
-    each other, and null ids come last.  Other columns are ignored.
+    Windows are judged on the texts as given.  Returns all rows and columns with
+    the text's kept words joined by one space, and adds ``n_words`` and
+    ``n_removed``.  With ``keep_layout``, texts that lose no word stay as they are.
+    Null, empty and blank texts have no words.  Rows with equal ids don't count as
+    earlier than each other, and null ids come last.
     """
-    last = F.lit((1 << 63) - 1)
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), last).alias("id"), F.xxhash64(text_col).alias("content"), F.col(text_col).alias("text"))
-    spans = repeated_spans(rows, length)
+    others = [f for f in docs.schema if f.name not in ("n_words", "n_removed")]
+    key = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("__id"), F.xxhash64(text_col).alias("__content")
+    rows = docs.select(key[0].alias("id"), key[1].alias("content"), F.col(text_col).alias("text"))
+    spans = repeated_spans(rows, length).select(F.col("id").alias("__id"), F.col("content").alias("__content"), F.col("spans").alias("__spans"))
+    names = [f.name for f in others]
+    schema = StructType(others).add("n_words", "long").add("n_removed", "long")
 
     def keep(batches):
         for batch in batches:
-            offsets, words = split_words(batch.column("text"))
-            spans = batch.column("spans")
+            texts, spans = batch.column(text_col), batch.column("__spans")
+            offsets, words = split_words(texts)
             row = np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(spans), 0).to_numpy())
             change = np.zeros(len(words) + 1, np.int64)
             for name, by in ((0, 1), (1, -1)):
                 np.add.at(change, offsets[row] + spans.flatten().field(name).to_numpy(), by)
             kept = np.cumsum(change)[:-1] == 0
             ends = np.concatenate([[0], np.cumsum(kept)])[offsets]
-            left = words.filter(pa.array(kept)).cast(pa.large_string())
-            texts = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends), left), pa.scalar(" ", pa.large_string()))
-            n = np.diff(offsets)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n), pa.array(n - np.diff(ends)), texts.cast(pa.string())], names=[id_col, "n_words", "n_removed", "text"]
-            )
-
-    joined = rows.join(spans, ["id", "content"], "left").select("id", "text", "spans")
-    out = joined.mapInArrow(keep, f"{id_col} long, n_words long, n_removed long, text string")
-    return out.withColumn(id_col, F.when(F.col(id_col) < last, F.col(id_col)))
+            n, removed = np.diff(offsets), np.diff(offsets) - np.diff(ends)
+            left = pa.LargeListArray.from_arrays(pa.array(ends), words.filter(pa.array(kept)).cast(pa.large_string()))
+            new = pc.binary_join(left, pa.scalar(" ", pa.large_string())).cast(texts.type)
+            if keep_layout:
+                new = pc.if_else(pa.array(removed > 0), new, texts)
+            columns = [new if name == text_col else batch.column(name) for name in names]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(n), pa.array(removed)], names=schema.names)
+
+    joined = docs.select(*names, *key).join(spans, ["__id", "__content"], "left").select(*names, "__spans")
+    return joined.mapInArrow(keep, schema)
