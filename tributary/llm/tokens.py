@@ -6,12 +6,14 @@ import json
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 CUT = "\x00"
+KEPT_PIECES = 600_000
 # Cut before a space that a non-space follows, and between a letter and a
 # punctuation mark.  No token of the supported tokenizers spans these places.
 CUTS = (
@@ -51,14 +53,20 @@ class BatchEncoder:
         self.by_piece = lower_words or (whole_words and spec["normalizer"] is None)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
+        self.known: dict[str, list[int]] = {}  # of earlier batches
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _pieces(self, pieces: list[str]) -> list[list[int]]:
-        out: list = [None] * len(pieces)
+        if len(self.known) > KEPT_PIECES:
+            self.known.clear()
+        known, tokenize = self.known, self.model.tokenize
+        out = [known.get(piece) for piece in pieces]
         rest = []
         for i, piece in enumerate(pieces):
+            if out[i] is not None:
+                continue
             word = LETTERS.fullmatch(piece)
             if word is None:
                 rest.append(i)
@@ -66,11 +74,11 @@ class BatchEncoder:
             text = word[2].lower() if self.lower else piece
             if not text.isascii() or text[0] == " ":
                 text = text.encode().decode("latin-1").translate(self.letters)
-            out[i] = [t.id for t in self.model.tokenize(text)]
+            out[i] = known[piece] = [t.id for t in tokenize(text)]
         for at in range(0, len(rest), 20_000):
             some = rest[at : at + 20_000]
             for i, ids in zip(some, self._plain([pieces[i] for i in some])):
-                out[i] = ids
+                out[i] = known[pieces[i]] = ids
         return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +95,7 @@ class BatchEncoder:
         words = cut.flatten().dictionary_encode()
         known = self._pieces(words.dictionary.to_pylist())
         sizes = np.fromiter(map(len, known), np.int64, len(known))
-        flat = np.fromiter((i for ids in known for i in ids), np.uint32, int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(known), np.uint32, int(sizes.sum()))
         starts = np.cumsum(sizes) - sizes
         index = words.indices.to_numpy()
         lengths = sizes[index]
