@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CUT = "\x00"
-KEPT_PIECES = 600_000
+KEPT_PIECES = 250_000
 # Cut before a space that a non-space follows, and between a letter and a
 # punctuation mark.  No token of the supported tokenizers spans these places.
 CUTS = (
