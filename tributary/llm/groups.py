@@ -1,4 +1,4 @@
-"""Whole groups of sorted rows inside Arrow tasks."""
+"""Batches of bounded size, and whole groups of sorted rows, inside Arrow tasks."""
 
 from __future__ import annotations
 
@@ -9,6 +9,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text: int | str, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """The same rows with about ``size`` bytes of text, or one longer text, to a batch.
+
+    An empty batch is passed on as it is.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy().astype(np.int64))
+        at = 0
+        while at < batch.num_rows or not batch.num_rows:
+            before = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(at, to - at)
+            if not batch.num_rows:
+                break
+            at = to
+
+
 def groups_of(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
     """Tables of whole groups from sorted batches; the first ``keys`` columns tell the groups."""
     held: list[pa.RecordBatch] = []

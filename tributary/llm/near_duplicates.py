@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.components import connected_components
-from tributary.llm.groups import group_starts, groups_of
+from tributary.llm.groups import group_starts, groups_of, small_batches
 from tributary.llm.stored import stored
 from tributary.llm.words import RunHasher, hash_words, mix, split_words
 
@@ -120,7 +120,7 @@ def near_duplicates(docs: DataFrame, k: int = 4, percent: int = 80, id_col: str
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def sketch(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             offsets, hashes = shingle_sets(batch.column(1), k)
             marks = [s.tobytes() for s in signatures(offsets, hashes)]
             columns = [batch.column(0), pa.array(np.diff(offsets)), pa.array(fingerprints(offsets, hashes)), pa.array(marks, pa.binary())]

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.llm.groups import small_batches
 from tributary.llm.stored import stored
 from tributary.llm.tokens import encoder, with_end
 
@@ -70,7 +71,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         from pyspark import TaskContext
 
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             offsets, ids = with_end(*encoder(tokenizer_path).encode(batch.column(1)), end_id)
             raw = memoryview(ids.astype("<u4").tobytes())
             row, out = [], []

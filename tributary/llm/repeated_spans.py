@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tributary.llm.groups import small_batches
 from tributary.llm.stored import stored
 from tributary.llm.words import RunHasher, hash_words, split_words
 
@@ -61,7 +62,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """
 
     def edges(batches):
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             text, *columns = edges_of(batch.column("text"), length)
             row = pa.array(text)
             yield pa.RecordBatch.from_arrays(
@@ -79,7 +80,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     open_ = known.where("first = id").groupBy("id", "content").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 
     def windows(batches):
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             offsets, words = split_words(batch.column("text"))
             hashes = RunHasher(hash_words(words)).windows(length)
             runs = batch.column("runs")
@@ -119,7 +120,7 @@ def remove_repeated_spans(
     schema = StructType(others).add("n_words", "long").add("n_removed", "long")
 
     def keep(batches):
-        for batch in batches:
+        for batch in small_batches(batches, text_col):
             texts, spans = batch.column(text_col), batch.column("__spans")
             offsets, words = split_words(texts)
             row = np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(spans), 0).to_numpy())

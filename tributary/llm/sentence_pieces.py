@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
+from tributary.llm.groups import small_batches
+
 SPACE = "▁"
 LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 WORDS = 1 << 16  # indexed together; their places fit 30 bits
@@ -191,7 +193,7 @@ def _replaced(df: DataFrame, old: str, new: str, kind, change) -> DataFrame:
     schema = StructType([f for f in df.schema if f.name not in (old, new)]).add(new, kind)
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches, old, 1 << 24):
             kept = [n for n in schema.names if n != new]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), change(batch.column(old))], names=[*kept, new])
 

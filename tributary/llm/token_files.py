@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tributary.llm.groups import small_batches
 from tributary.llm.tokens import encoder, with_end
 
 LOW = np.uint64(1 << 31)  # states stay in [LOW, LOW << 32) and move 32-bit words
@@ -113,7 +114,7 @@ def write_token_files(
             return pa.RecordBatch.from_pylist([out], schema=arrow)
 
         size = 0
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             offsets, ids = with_end(*encoder(tokenizer_path).encode(batch.column(1)), end_id)
             names, a = batch.column(0).to_pylist(), 0
             while a < len(names):
