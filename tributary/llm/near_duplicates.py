@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tributary.llm.components import connected_components
 from tributary.llm.groups import group_starts, groups_of, small_batches
 from tributary.llm.stored import stored
-from tributary.llm.words import RunHasher, hash_words, mix, split_words
+from tributary.llm.words import RunHasher, hash_words, mix, plain_texts, split_words
 
 COORDINATES, MATCHES = 32, 16
 POSTED = COORDINATES - MATCHES + 1
@@ -37,7 +37,7 @@ def shingle_sets(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
 
     A shorter text has one run, all its words; a text without words has none.
     """
-    offsets, words = split_words(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+    offsets, words = split_words(pc.ascii_lower(plain_texts(texts)))
     hasher = RunHasher(hash_words(words))
     windows, sets = hasher.windows(k), []
     for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
 from tributary.llm.groups import small_batches
+from tributary.llm.words import plain_texts
 
 SPACE = "▁"
 LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
@@ -153,7 +154,7 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(offsets, ids)`` of the pieces of each text; a null or empty text has none."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        texts = plain_texts(texts)
         mark = unused_mark(texts)
         marked = pc.replace_substring(texts, " ", SPACE)
         marked = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(pa.scalar(SPACE, pa.large_string()), marked, pa.scalar("", pa.large_string())))

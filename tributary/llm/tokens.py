@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tributary.llm.words import plain_texts
+
 CUT = "\x00"
 KEPT_PIECES = 250_000
 # Cut before a space that a non-space follows, and between a letter and a
@@ -86,7 +88,7 @@ class BatchEncoder:
 
         A null text counts as empty.
         """
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        texts = plain_texts(texts)
         if not self.by_piece or pc.any(pc.match_substring(texts, CUT)).as_py():
             lists = self._plain(texts.to_pylist())
             offsets = np.cumsum([0, *map(len, lists)], dtype=np.int64)

@@ -11,12 +11,20 @@ BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
+def plain_texts(texts: pa.Array) -> pa.Array:
+    """The texts in memory of their own, with null as empty.
+
+    Arrow's string functions can damage slices of longer arrays.
+    """
+    return pc.fill_null(texts.cast(pa.large_string()).take(pa.array(np.arange(len(texts)))), "")
+
+
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     """``(offsets, words)``: words are runs of anything but space and the controls 9 to 13.
 
     A null text has no words.
     """
-    lists = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+    lists = pc.ascii_split_whitespace(plain_texts(texts))
     words = lists.flatten()
     offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
     full = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
