@@ -66,24 +66,39 @@ class SmallWorld:
                 if not closer.any():
                     break
                 best = np.where(closer, near, best)
-        cosines = np.full((len(queries), len(self.vectors)), -2.0)
-        followed = np.zeros(cosines.shape, bool)
-        cosines[rows, best] = np.einsum("qd,qd->q", queries, self.vectors[best])
-        links, width = self.levels[0][1], min(beam, len(self.vectors))
-        while True:
+        n, links, width = len(self.vectors), self.levels[0][1], min(beam, len(self.vectors))
+        # The walk goes by rounded cosines; what it finds is confirmed with exact ones.
+        near, asked, floor = self.vectors.astype(np.float32), queries.astype(np.float32), np.float32(least - 1e-5)
+        cosines = np.full((len(queries), n), -2, np.float32)
+        cosines[rows, best] = np.einsum("qd,qd->q", asked, near[best])
+        top = np.full((len(queries), width), -2, np.float32)  # the beam of each query
+        top[:, 0] = cosines[rows, best]
+        waiting, flat, seen = rows * n + best, cosines.reshape(-1), np.zeros(len(queries) * n, bool)
+        seen[waiting] = True
+        while len(waiting):
             # Besides the beam's best, everything near enough is followed.
-            limit = np.minimum(np.partition(cosines, -width, axis=1)[:, -width], least)
-            query, node = np.nonzero((cosines >= np.maximum(limit, -1.5)[:, None]) & ~followed)
-            if not len(query):
-                break
-            followed[query, node] = True
-            new = np.zeros(cosines.shape, bool)
-            new[np.repeat(query, links.shape[1]), links[node].reshape(-1)] = True
-            query, node = np.nonzero(new & (cosines < -1.5))
-            for at in range(0, len(query), 1 << 17):
-                q, v = query[at : at + (1 << 17)], node[at : at + (1 << 17)]
-                cosines[q, v] = np.einsum("pd,pd->p", queries[q], self.vectors[v])
-        return np.nonzero(cosines >= least)
+            good = flat[waiting] >= np.minimum(top.min(axis=1), floor)[waiting // n]
+            steps = waiting[good]
+            query, node = steps // n, steps % n
+            new = ((query * n)[:, None] + links[node]).reshape(-1)
+            new = np.unique(new[~seen[new]])
+            seen[new] = True
+            for at in range(0, len(new), 1 << 12):
+                some = new[at : at + (1 << 12)]
+                flat[some] = np.einsum("pd,pd->p", asked[some // n], near[some % n])
+            waiting = new
+            if len(new):
+                # The new ones of each query side by side, to renew its beam.
+                owner = new // n
+                first = np.flatnonzero(np.diff(owner, prepend=-1))
+                place = np.arange(len(new)) - np.repeat(first, np.diff(first, append=len(new)))
+                wide = np.full((len(first), width + place.max() + 1), -2, np.float32)
+                wide[:, :width] = top[owner[first]]
+                wide[np.repeat(np.arange(len(first)), np.diff(first, append=len(new))), width + place] = flat[new]
+                top[owner[first]] = np.partition(wide, -width, axis=1)[:, -width:]
+        query, node = np.nonzero(cosines >= floor)
+        sure = np.einsum("pd,pd->p", queries[query], self.vectors[node]) >= least
+        return query[sure], node[sure]
 
 
 def audited_search(graph: SmallWorld, queries: np.ndarray, least: float, beam: int = 16) -> tuple[np.ndarray, np.ndarray]:
