@@ -7,13 +7,12 @@ from helpers import bag, landed_frame
 
 from tributary.operators.csv_records import csv_data_records, csv_fields, csv_header_map
 
-# Three small people files (names made up for the test) in the landing
-# layout: header name,age, quoted names, bare ages, LF line ends and no
-# final newline.
+# People files with records made up for the test: quoted names, bare ages,
+# LF line ends and no final newline.
 PEOPLE_FILES = [
-    b'name,age\n"John Wick",60\n"Peter Parker",18\n"Tony Stark",60',
-    b'name,age\n"Naruto Uzumaki",16\n"Sasuke Uchiha",18\n"Sakura Haruno",16',
-    b'name,age\n"Kakashi Hatake",40\n"Rin Naharo",16\n"Obito Uchiha",40\n"Ryi ii",30',
+    b'name,age\n"Mara Quill",34\n"Odo Brandt",51',
+    b'name,age\n"Lena Voss",27\n"Ivo Castell",45\n"Noor Haddad",73\n"Emil Strand",19\n"Ada Moreau",8',
+    b'name,age\n"Ruth Okafor",90',
 ]
 
 EDGE_FILES = [
@@ -48,11 +47,11 @@ def expected_fields(contents):
 def test_people_files_cut_into_records(spark):
     got = csv_fields(landed_frame(spark, PEOPLE_FILES)).collect()
     assert bag(got) == expected_fields(PEOPLE_FILES)
-    assert len(got) == 13
+    assert len(got) == 11
     first = {(r.file_id, r.record_no): r.fields for r in got}
     assert first[(1000, 0)] == ["name", "age"]
-    assert first[(1000, 1)] == ["John Wick", "60"]
-    assert first[(1002, 4)] == ["Ryi ii", "30"]
+    assert first[(1000, 1)] == ["Mara Quill", "34"]
+    assert first[(1001, 5)] == ["Ada Moreau", "8"]
 
 
 def test_edge_files_match_character_parser(spark):
@@ -108,7 +107,7 @@ def test_header_map_binds_by_name(spark):
 
 def test_data_records_carry_their_header(spark):
     rows = csv_data_records(landed_frame(spark, PEOPLE_FILES)).collect()
-    assert len(rows) == 10
+    assert len(rows) == 8
     assert all(r.header == ["name", "age"] and r.record_no >= 1 for r in rows)
 
 

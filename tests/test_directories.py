@@ -12,8 +12,8 @@ from tributary.sources.files import list_directory, read_csv_directory, read_dir
 from tributary.streaming.people import start_people_ingest
 
 # Names below are made up for the test.
-FILE_A = b'name,age\n"John Wick",60\n"Peter, Parker",18\n"He said ""hi"" x",1\n"multi\nline",7\nshort\n"",5\n A B ,6'
-FILE_B = b"name,age\nTony Stark,60\n"
+FILE_A = b'name,age\n"Mara Quill",34\n"Brandt, Odo",51\n"He said ""hi"" x",1\n"multi\nline",7\nshort\n"",5\n A B ,6'
+FILE_B = b"name,age\nLena Voss,27\n"
 
 
 def write(folder, name, content, age_days=0):
@@ -31,11 +31,11 @@ def test_native_reader_declared_columns(spark, scratch):
     write(folder, "a.csv", FILE_A)
     rows = read_csv_directory(spark, folder).collect()
     assert [(r.name, r.age) for r in rows] == [
-        ("John Wick", "60"), ("Peter, Parker", "18"), ('He said "hi" x', "1"), ("multi\nline", "7"),
+        ("Mara Quill", "34"), ("Brandt, Odo", "51"), ('He said "hi" x', "1"), ("multi\nline", "7"),
         ("short", None), ("", "5"), (" A B ", "6"),
     ]
     people = {r.name: (r.first_name, r.last_name, r.age, r.error) for r in declared_people(read_csv_directory(spark, folder)).collect()}
-    assert people["John Wick"] == ("John", "Wick", 60, None)
+    assert people["Mara Quill"] == ("Mara", "Quill", 34, None)
     assert people["multi\nline"][3] == "bad_name"
     assert people["short"][3] == "missing_age"
     assert people[""][3] == "bad_name"
@@ -70,7 +70,7 @@ def test_directory_etl_reads_subfolders_by_each_header(spark, scratch):
     write(os.path.join(root, "east"), ".partial.csv", FILE_B)
     people = directory_people_etl(spark, root, output_path=os.path.join(scratch, "out"))
     got = {(os.path.basename(r.folder), r.file_name, r.record_no, r.first_name, r.last_name, r.age) for r in people.collect()}
-    assert got == {("east", "a.csv", 1, "Tony", "Stark", 60), ("2026", "b file.csv", 1, "Ada", "Lovelace", 41)}
+    assert got == {("east", "a.csv", 1, "Lena", "Voss", 27), ("2026", "b file.csv", 1, "Ada", "Lovelace", 41)}
 
 
 def test_new_files_only_stream_keeps_its_start_listing(spark, scratch):
@@ -86,7 +86,7 @@ def test_new_files_only_stream_keeps_its_start_listing(spark, scratch):
 
     assert run() == []  # the file present at start is not new
     write(folder, "later.csv", FILE_B)
-    assert run() == ["Tony"]
-    write(folder, "old_mtime.csv", b"name,age\nNaruto Uzumaki,16\n", age_days=30)
-    assert run() == ["Naruto", "Tony"]
-    assert run() == ["Naruto", "Tony"]  # restart with no change
+    assert run() == ["Lena"]
+    write(folder, "old_mtime.csv", b"name,age\nIvo Castell,45\n", age_days=30)
+    assert run() == ["Ivo", "Lena"]
+    assert run() == ["Ivo", "Lena"]  # restart with no change

@@ -14,7 +14,7 @@ from tributary.plans.people import read_people, read_quarantine, run_strict_etl,
 AGES = ["+60", "-5", "007", "60", " 60", "60 ", "60.0", "", "2147483647", "2147483648", "-2147483648",
         "-2147483649", "٦٠", "６０", "unknown", "+", "-", "0", "60\n", None]
 
-NAMES = ["A B C", "A B ", "A  B", " A B", "A", "A ", "", " ", "A\tB", "A B", "John Wick",
+NAMES = ["A B C", "A B ", "A  B", " A B", "A", "A ", "", " ", "A\tB", "A B", "Mara Quill",
          "Иван Петров", "A B\n", "é x", None]
 
 
@@ -63,8 +63,8 @@ def test_record_line(spark):
 
 
 FILES = [
-    b'name,age\n"John Wick",60\nPeter Parker,+18\n',
-    b"age,name,city\n007,Tony Stark,NY\n",
+    b'name,age\n"Mara Quill",34\nOdo Brandt,+51\n',
+    b"age,name,city\n007,Lena Voss,Ghent\n",
     b"name\nAlone Here\n",  # no age column
     b"Name,Age\nA B,1\n",  # keys are case-sensitive
     b"name,age\nA B,60.0\nC D, 60\nE F,2147483648\nSolo,5\n,6\n",
@@ -76,8 +76,8 @@ FILES = [
 def test_decode_and_outcomes(spark):
     landed = landed_frame(spark, FILES)
     dec = {(r.file_id, r.record_no): (r.name, r.age, r.error) for r in decode_records(landed).collect()}
-    assert dec[(1000, 2)] == ("Peter Parker", 18, None)
-    assert dec[(1001, 1)] == ("Tony Stark", 7, None)
+    assert dec[(1000, 2)] == ("Odo Brandt", 51, None)
+    assert dec[(1001, 1)] == ("Lena Voss", 7, None)
     assert dec[(1002, 1)] == ("Alone Here", None, "missing_age")
     assert dec[(1003, 1)] == (None, None, "missing_name")
     assert dec[(1004, 1)][2] == dec[(1004, 2)][2] == dec[(1004, 3)][2] == "bad_age"
@@ -107,7 +107,7 @@ def test_strict_etl_passes_clean_folder(spark, scratch):
     out = os.path.join(scratch, "strict")
     run_strict_etl(clean, out)
     rows = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    assert rows == [("John", "Wick", 60), ("Peter", "Parker", 18), ("Tony", "Stark", 7)]
+    assert rows == [("Lena", "Voss", 7), ("Mara", "Quill", 34), ("Odo", "Brandt", 51)]
 
 
 def test_strict_etl_fails_and_writes_nothing(spark, scratch):

@@ -14,19 +14,20 @@ from tributary.plans.numbers import late_rows
 from tributary.plans.people import read_people, read_quarantine
 from tributary.sinks.callbacks import ParquetRecorder, deliver
 from tributary.sources.files import stream_directory, stream_table
-from tributary.streaming.people import start_people_callback, start_people_ingest, start_watch_new_ingest
+from tributary.streaming.people import pinned_watch_starts, start_people_callback, start_people_ingest, start_watch_new_ingest
 from tributary.streaming.products import read_late, read_products, start_running_product
 from tributary.streaming.watch import start_watch_directory
 
+# Records made up for the test.
 CONTENTS = [
-    b'name,age\n"John Wick",60\n"Peter Parker",18\n"Tony Stark",60',
-    b"age,name\n16,Naruto Uzumaki\n18,Sasuke Uchiha\n",
+    b'name,age\n"Mara Quill",34\n"Odo Brandt",51\n"Lena Voss",27',
+    b"age,name\n45,Ivo Castell\n73,Noor Haddad\n",
     b"name,age\nBad,1\nGood Name,x\n",
     b"name,age\n",
     b"",
-    b"name,age\nKakashi Hatake,40\nRin Naharo,16\n",
-    b'\xef\xbb\xbfname,age\r\n"Obito Uchiha",40\r\n',
-    b"name,age\nRyi ii,30\n",
+    b"name,age\nEmil Strand,19\nAda Moreau,8\n",
+    b'\xef\xbb\xbfname,age\r\n"Timo Falk",66\r\n',
+    b"name,age\nRuth Okafor,90\n",
 ]
 
 
@@ -89,6 +90,18 @@ def test_watch_new_uses_pinned_start(spark, scratch):
     assert bag(read_people(spark, out).collect()) == people_rows(new.toPandas())
 
 
+def test_folders_added_to_a_watch_get_a_start_of_their_own(spark, scratch):
+    path, later = os.path.join(scratch, "starts"), BASE + dt.timedelta(days=1)
+
+    def starts(*rows):
+        watched = spark.createDataFrame(rows, "folder string, watch_started_at timestamp")
+        return sorted(tuple(r) for r in pinned_watch_starts(spark, watched, path).collect())
+
+    assert starts(("/a", BASE), ("/b", None)) == [("/a", BASE)]
+    assert starts(("/a", later), ("/b", later)) == [("/a", BASE), ("/b", later)]
+    assert starts(("/a", later)) == [("/a", BASE), ("/b", later)]
+
+
 def factor_frame(spark, seed=1):
     rng = random.Random(seed)
     rows = []

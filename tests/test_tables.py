@@ -162,6 +162,8 @@ def test_incremental_windows_compose(spark, tables, scratch):
     whole = people.csv_people_incremental(spark, folder, t1, t3, output_path=os.path.join(scratch, "whole")).collect()
     assert _bag(a) + _bag(b) == _bag(whole) == people_rows(landed[(landed.landed_at > t1) & (landed.landed_at <= t3)])
     assert people.next_window_start(spark, out) == t3
+    with pytest.raises(ValueError, match="overlaps"):
+        people.csv_people_incremental(spark, folder, t1, t3, output_path=out)
 
 
 def test_strict_etl_on_clean_and_dirty_folders(spark, tables):
@@ -241,6 +243,18 @@ def test_incremental_rerun_returns_the_recorded_window(spark, tables, scratch):
     assert _bag(people.read_incremental_people(spark, out).collect()) == a + b == whole
 
 
+def test_merged_sources_keep_every_record(spark, tables):
+    folder, landed, _ = tables
+    feed = _table(folder, "raw_people").astype({"age": "Int64"}).astype(object)
+    exp = Counter((r.name, r.age) for r in feed.where(feed.notna(), None).itertuples())
+    for r in landed.itertuples():
+        recs = file_records(r.content)
+        for f in recs[1:]:
+            name, age, error = decode(header_map(recs[0], f))
+            exp[(name, age)] += error is None
+    assert _bag(records.merge_sources(spark, folder).collect()) == +exp
+
+
 def test_text_output_never_replaces_an_existing_folder(spark, tables, scratch):
     folder, _, _ = tables
     out = os.path.join(scratch, "lines")

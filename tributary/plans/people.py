@@ -29,14 +29,14 @@ from tributary.operators.people import (
 from tributary.session import work_dir
 from tributary.sinks.text import write_ordered_text
 from tributary.sources.files import read_directory
-from tributary.sources.tables import read_table, spread_small_scan
+from tributary.sources.tables import read_if_present, read_table, spread_small_scan
 
 # The folder the strict job reads when none is given.
 DEFAULT_STRICT_FOLDER = "/srv/landing/people/verified"
 # The folder concat_files expands when none is given (the busiest one).
 DEFAULT_CONCAT_FOLDER = "/srv/landing/people/main"
-# Incremental window used when none is given: (T1, T2].
-DEFAULT_WINDOW = (dt.datetime(2026, 11, 1), dt.datetime(2026, 12, 1))
+# Incremental window used when none is given: (T1, T2], in UTC.
+DEFAULT_WINDOW = (dt.datetime(2026, 11, 1, tzinfo=dt.UTC), dt.datetime(2026, 12, 1, tzinfo=dt.UTC))
 
 
 def _landed(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -230,10 +230,8 @@ WINDOWS_DDL = "window_start timestamp, next_start timestamp, run string"
 def _recorded_windows(spark: SparkSession, out: str) -> DataFrame:
     """The window log at ``out``: one row per completed run; empty when no
     run has completed yet."""
-    try:
-        return spark.read.schema(WINDOWS_DDL).parquet(f"{out}/windows")
-    except Exception:
-        return spark.createDataFrame([], WINDOWS_DDL)
+    log = read_if_present(spark, f"{out}/windows", WINDOWS_DDL)
+    return spark.createDataFrame([], WINDOWS_DDL) if log is None else log
 
 
 def csv_people_incremental(
@@ -252,24 +250,24 @@ def csv_people_incremental(
 
     Each run writes a folder of its own and nothing is ever deleted.  A
     window already in the log is not read again: its recorded run is
-    returned.  A run that failed before reaching the log left a folder
+    returned.  A window that overlaps a recorded one in part is refused, as
+    its files would be there twice.  A run that failed before reaching the log left a folder
     that the log does not name; ``read_incremental_people`` ignores it.
     """
     out = output_path or work_dir(spark, "csv_people_incremental")
-    done = (
-        _recorded_windows(spark, out)
-        .where((F.col("window_start") == F.lit(start)) & (F.col("next_start") == F.lit(end)))
-        .select("run")
-        .first()
-    )
+    same = (F.col("window_start") == F.lit(start)) & (F.col("next_start") == F.lit(end))
+    overlapping = _recorded_windows(spark, out).where((F.col("window_start") < F.lit(end)) & (F.col("next_start") > F.lit(start)))
+    done = overlapping.select("*", same.alias("same")).orderBy(F.desc("same")).first()
     if done is not None:
+        if not done["same"]:
+            raise ValueError(f"window ({start}, {end}] overlaps the recorded one ({done['window_start']}, {done['next_start']}]")
         return read_people(spark, f"{out}/tables/{done['run']}")
     landed = spread_small_scan(
         read_table(spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "content", "landed_at"]).where(
             (F.col("landed_at") > F.lit(start)) & (F.col("landed_at") <= F.lit(end))
         )
     )
-    window_id = f"{start.isoformat()}_{end.isoformat()}".replace(":", "")
+    window_id = f"{start:%Y-%m-%dT%H%M%S.%f}_{end:%Y-%m-%dT%H%M%S.%f}"
     run = f"window={window_id}/run={uuid.uuid4().hex}"
     batch = f"{out}/tables/{run}"
     write_outcomes(people_outcomes(landed), batch)

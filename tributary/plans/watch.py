@@ -22,8 +22,8 @@ from tributary.sources.tables import read_table
 CREATION = "Creation"
 DELETION = "Deletion"
 
-# The moment folder_listing_at reconstructs when none is given.
-DEFAULT_LISTING_TIME = dt.datetime(2026, 12, 1)
+# The moment folder_listing_at reconstructs when none is given (UTC).
+DEFAULT_LISTING_TIME = dt.datetime(2026, 12, 1, tzinfo=dt.UTC)
 
 
 def collect_matching(events: DataFrame, change: str = CREATION) -> DataFrame:
@@ -142,10 +142,10 @@ def _new_files_and_creations(spark: SparkSession, tables_dir: str, watched: Data
     before the name's next landing."""
     landed = read_table(spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "landed_at"])
     starts = F.broadcast(started_watches(watched))
-    with_next = next_landing(landed)
-    new = with_next.join(starts, "folder").where(F.col("landed_at") > F.col("watch_started_at")).withColumn(
-        "path", F.concat(F.col("folder"), F.lit("/"), F.col("file_name"))
-    )
+    # The landing after a new file's is new as well, so only new files need
+    # to be put in order.
+    new = landed.join(starts, "folder").where(F.col("landed_at") > F.col("watch_started_at")).drop("watch_started_at")
+    new = next_landing(new).withColumn("path", F.concat(F.col("folder"), F.lit("/"), F.col("file_name")))
     creations = collect_matching(read_table(spark, tables_dir, "folder_changes")).select(
         F.col("path").alias("_cpath"), F.col("observed_at").alias("_created_at")
     )

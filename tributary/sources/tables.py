@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Columns of the landed-files table that the CSV jobs carry along.
@@ -30,6 +31,20 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet files at ``path``, or None where that folder doesn't exist.
+
+    Any other failure (permissions, an unreachable store) is raised, so it is
+    never taken for a first run.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def table_schema(spark: SparkSession, tables_dir: str, name: str):
     """The table's schema, for building a stream reader over the same layout."""
     return spark.read.parquet(table_path(tables_dir, name)).schema
