@@ -6,7 +6,8 @@ from helpers import landed_frame
 
 from tributary.operators.merge import merge
 from tributary.operators.products import running_product
-from tributary.plans import numbers, people, watch
+from tributary.plans import files, numbers, people, watch
+from tributary.sources.tables import spread_scan
 
 
 def _plan(df):
@@ -70,3 +71,23 @@ def test_flagship_decode_has_no_shuffle_and_no_python(spark):
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan and "MapInArrow" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+def test_file_report_counts_within_each_row(spark, data_dir):
+    plan = _plan(files.csv_file_report(spark, os.path.join(data_dir, "sf0.001")))
+    assert "Exchange" not in plan and "Generate" not in plan and "Sort" not in plan
+
+
+def test_folder_status_shuffles_one_row_per_file_at_most(spark, data_dir):
+    plan = _plan(people.strict_folder_status(spark, os.path.join(data_dir, "sf0.001")))
+    assert "Generate" not in plan and plan.count("Exchange") == 1
+
+
+def test_scans_are_spread_only_where_the_session_says_so(spark):
+    df = spark.range(0, 100, numPartitions=2)
+    assert "Exchange" not in _plan(spread_scan(df))
+    spark.conf.set("tributary.scan.tasks", "6")
+    try:
+        assert spread_scan(df).rdd.getNumPartitions() == 6
+    finally:
+        spark.conf.unset("tributary.scan.tasks")

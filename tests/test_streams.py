@@ -179,9 +179,18 @@ def test_callbacks_are_idempotent(spark, scratch):
     assert got == list(range(5000))
 
 
+def test_redelivered_rows_are_recorded_once_per_key(spark, scratch):
+    df = spark.range(0, 30_000, numPartitions=2).selectExpr("id as n")
+    recorder = ParquetRecorder(os.path.join(scratch, "target"), keys=["n"])
+    deliver(df, recorder, epoch=1)
+    assert len([f for f in os.listdir(recorder.path) if f.endswith(".parquet")]) == 2  # one for each task
+    deliver(df.repartition(5), recorder, epoch=1)  # the same rows, dealt over other tasks
+    assert sorted(r.n for r in recorder.read(spark).collect()) == list(range(30_000))
+
+
 def test_stream_callback_equals_batch(spark, scratch):
     landed = landed_frame(spark, CONTENTS)
-    recorder = ParquetRecorder(os.path.join(scratch, "target"))
+    recorder = ParquetRecorder(os.path.join(scratch, "target"), keys=["file_id", "record_no"])
     run_waves(
         spark,
         [landed.where("file_id < 1004"), landed.where("file_id >= 1004")],
@@ -189,5 +198,5 @@ def test_stream_callback_equals_batch(spark, scratch):
         lambda s, o, c: start_people_callback(s, recorder, c),
         scratch,
     )
-    got = recorder.read(spark).dropDuplicates(["file_id", "record_no"]).collect()
+    got = recorder.read(spark).collect()
     assert bag(got) == people_rows(landed.toPandas())

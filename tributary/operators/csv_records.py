@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.csv import decode_utf8, split_fields, split_records
+from tributary.functions.csv import decode_utf8, first_record, split_fields, split_records
 
 FILE_KEYS = ("file_id", "folder", "file_name", "landed_at")
 
@@ -49,16 +49,24 @@ def csv_fields(landed: DataFrame) -> DataFrame:
     return csv_records(landed, keep=("file_id",))
 
 
-def csv_records_with_header(landed: DataFrame, keep=FILE_KEYS) -> DataFrame:
+def csv_records_with_header(landed: DataFrame, keep=FILE_KEYS, declared: Column | None = None) -> DataFrame:
     """Every record, header included (``record_no`` 0), each carrying its
     own file's header.
 
     Columns: ``keep..., header array<string>, record_no bigint,
     fields array<string>``.  The header is cut once per file, before the
-    records are exploded.
+    records are exploded.  With ``declared``, files with any other header give
+    their header record alone, and their other records are never cut.
     """
-    recs = _records_array(landed, keep)
-    with_header = recs.select(*keep, "_records", split_fields(F.get("_records", 0)).alias("header"))
+    if declared is None:
+        recs = _records_array(landed, keep)
+        with_header = recs.select(*keep, "_records", split_fields(F.get("_records", 0)).alias("header"))
+    else:
+        texts = landed.select(*keep, decode_utf8(F.col("content")).alias("_text"))
+        texts = texts.select(*keep, "_text", first_record(F.col("_text")).alias("_first")).where(F.col("_first") != "")
+        heads = texts.select(*keep, "_text", "_first", split_fields(F.col("_first")).alias("header"))
+        records = F.when(F.col("header") == declared, split_records(F.col("_text"))).otherwise(F.array("_first"))
+        with_header = heads.select(*keep, "header", records.alias("_records"))
     exploded = _explode_fields(with_header, [*keep, "header"])
     return exploded.select(*keep, "header", F.col("record_no").cast("long").alias("record_no"), "fields")
 

@@ -33,15 +33,7 @@ PEOPLE_COLUMNS = (
     "last_name",
     "age",
 )
-PEOPLE_DDL = (
-    "folder string, file_id bigint, file_name string, record_no bigint, "
-    "first_name string, last_name string, age int"
-)
 QUARANTINE_COLUMNS = ("folder", "file_id", "file_name", "record_no", "error", "fields")
-QUARANTINE_DDL = (
-    "folder string, file_id bigint, file_name string, record_no bigint, "
-    "error string, fields array<string>"
-)
 
 
 def decode_fields(records: DataFrame) -> DataFrame:
@@ -164,23 +156,40 @@ def _decoded_records(header: Column, bodies: Column) -> Column:
     )
 
 
-def decoded_records(landed: DataFrame, keep=FILE_KEYS, keep_empty_files: bool = False) -> DataFrame:
+def _with_header(landed: DataFrame, keep) -> tuple[DataFrame, Column]:
+    """Each file's cut records and header fields, and its decoded data records."""
+    recs = landed.select(*keep, split_records(decode_utf8(F.col("content"))).alias("_records"))
+    bodies = F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))
+    staged = recs.select(*keep, "_records", split_fields(F.get("_records", 0)).alias("header"))
+    return staged, _decoded_records(F.col("header"), bodies)
+
+
+def file_outcomes(landed: DataFrame, keep=FILE_KEYS) -> DataFrame:
+    """One row per file: ``keep..., header, n_records, n_bad, first_bad``.
+
+    ``header`` holds record 0's fields (null without records), ``n_bad`` counts
+    the data records with an error and ``first_bad`` is the first one's
+    ``{record_no, error}``.  Records are counted within the file's own row, so
+    nothing is exploded or shuffled.
+    """
+    staged, decoded = _with_header(landed, keep)
+    numbered = F.transform(decoded, lambda r, i: F.struct((i + 1).cast("long").alias("record_no"), r["error"].alias("error")))
+    bad = F.filter(numbered, lambda r: r["error"].isNotNull())
+    return staged.select(
+        *keep, "header", F.greatest(F.size("_records") - 1, F.lit(0)).cast("long").alias("n_records"), bad.alias("_bad")
+    ).select(*keep, "header", "n_records", F.size("_bad").cast("long").alias("n_bad"), F.get("_bad", 0).alias("first_bad"))
+
+
+def decoded_records(landed: DataFrame, keep=FILE_KEYS) -> DataFrame:
     """Every data record of every file, decoded in the task that read it.
 
     Columns: ``keep..., header, record_no, fields, name, age, decode_error,
     error, first_name, last_name``.  ``decode_error`` covers missing_name,
     missing_age and bad_age; ``error`` adds bad_name; on any error both
-    names are null.  With ``keep_empty_files`` a file without data records
-    keeps one row whose ``record_no`` is null.
+    names are null.
     """
-    recs = landed.select(*keep, split_records(decode_utf8(F.col("content"))).alias("_records"))
-    with_header = recs.select(*keep, "_records", split_fields(F.get("_records", 0)).alias("header"))
-    bodies = F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))
-    exploded = with_header.select(
-        *keep, "header", F.posexplode_outer(_decoded_records(F.col("header"), bodies)).alias("_i", "_r")
-    )
-    if not keep_empty_files:
-        exploded = exploded.where(F.col("_i").isNotNull())
+    staged, decoded = _with_header(landed, keep)
+    exploded = staged.select(*keep, "header", F.posexplode_outer(decoded).alias("_i", "_r")).where(F.col("_i").isNotNull())
     ok = F.col("_r.error").isNull()
     return exploded.select(
         *keep,

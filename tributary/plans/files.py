@@ -1,10 +1,7 @@
 """File-level jobs over the landed-files table: listings and CSV reports.
 
-Each landed file is one row; per-file facts (size, encoding, header, record
-count) are computed inside that row's task.  Counting records by outcome
-needs the per-record decode; records of one file are produced by one task,
-so the aggregation back to files is combined map-side and only one row per
-file crosses the shuffle.
+Each landed file is one row, and per-file facts (size, encoding, header,
+counts of records by outcome) are computed within that row.
 """
 
 from __future__ import annotations
@@ -13,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.csv import decode_utf8, is_utf8, join_fields, split_fields, split_records
-from tributary.operators.people import decoded_records
+from tributary.operators.people import file_outcomes
 from tributary.session import reliable_checkpoint
-from tributary.sources.tables import read_table, spread_small_scan
+from tributary.sources.tables import read_table, spread_scan
 
 
 def scan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,36 +56,21 @@ def csv_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``header`` is record 0's fields joined with ',' (null when the file has
     no records); ``n_bad`` counts data records that the quarantine ETL
-    rejects.  One pass: each file's data records are decoded in the task
-    that read it (a file without any keeps one empty row) and aggregated
-    back per file; the partial aggregation leaves one row per file to
-    shuffle, and the content is read once.
+    rejects.  Everything is found within the file's own row: one pass over
+    the content and no shuffle.
     """
-    lf = spread_small_scan(read_table(spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "content"]))
-    staged = lf.select("file_id", "folder", "file_name", "content", is_utf8(F.col("content")).alias("utf8_ok"))
-    decoded = decoded_records(staged, keep=("file_id", "folder", "file_name", "utf8_ok"), keep_empty_files=True)
-    is_record = F.col("fields").isNotNull()
-    # Every row of a file carries the same folder, name, encoding flag and
-    # header, so grouping by file_id alone and taking them once per file is
-    # exact; the header text is joined once per file, not once per record.
-    per_file = decoded.groupBy("file_id").agg(
-        F.first("folder").alias("folder"),
-        F.first("file_name").alias("file_name"),
-        F.first("utf8_ok").alias("utf8_ok"),
-        F.first("header").alias("_fields"),
-        F.count(F.when(is_record, F.lit(1))).alias("n_records"),
-        F.count(F.when(is_record & F.col("error").isNotNull(), F.lit(1))).alias("n_bad"),
-    )
-    return per_file.select(
+    lf = spread_scan(read_table(spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "content"]))
+    staged = lf.withColumn("utf8_ok", is_utf8(F.col("content")))
+    return file_outcomes(staged, keep=("file_id", "folder", "file_name", "utf8_ok")).select(
         "file_id",
         "folder",
         "file_name",
         "utf8_ok",
-        join_fields(F.col("_fields")).alias("header"),
-        F.coalesce(F.array_contains("_fields", "name"), F.lit(False)).alias("has_name"),
-        F.coalesce(F.array_contains("_fields", "age"), F.lit(False)).alias("has_age"),
-        F.col("n_records").cast("long").alias("n_records"),
-        F.col("n_bad").cast("long").alias("n_bad"),
+        join_fields(F.col("header")).alias("header"),
+        F.coalesce(F.array_contains("header", "name"), F.lit(False)).alias("has_name"),
+        F.coalesce(F.array_contains("header", "age"), F.lit(False)).alias("has_age"),
+        "n_records",
+        "n_bad",
     )
 
 
@@ -98,7 +80,7 @@ def header_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     Headers compare exactly (case, spaces, Unicode); files with no records
     are left out.
     """
-    lf = spread_small_scan(read_table(spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "content"]))
+    lf = spread_scan(read_table(spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "content"]))
     heads = _file_headers(lf).where(F.col("_header").isNotNull())
     return heads.groupBy(join_fields(F.col("_header")).alias("header")).agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("n_records").cast("long").alias("n_records")
@@ -114,7 +96,7 @@ def repeated_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     partial aggregation, so a group holding a large share of all files is
     combined map-side; the join back is one row per group.
     """
-    lf = spread_small_scan(read_table(spark, tables_dir, "landed_files", ["file_id", "content", "landed_at"]))
+    lf = spread_scan(read_table(spark, tables_dir, "landed_files", ["file_id", "content", "landed_at"]))
     # The content is read and hashed once; the 60-byte rows are kept in the
     # checkpoint folder for the grouping and the join back.
     keyed = reliable_checkpoint(

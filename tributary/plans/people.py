@@ -23,13 +23,14 @@ from tributary.operators.people import (
     PEOPLE_COLUMNS,
     QUARANTINE_COLUMNS,
     decode_records as decode_records_op,
+    file_outcomes,
     people_outcomes,
     valid_people,
 )
 from tributary.session import work_dir
 from tributary.sinks.text import write_ordered_text
 from tributary.sources.files import read_directory
-from tributary.sources.tables import read_if_present, read_table, spread_small_scan
+from tributary.sources.tables import read_if_present, read_table, spread_scan
 
 # The folder the strict job reads when none is given.
 DEFAULT_STRICT_FOLDER = "/srv/landing/people/verified"
@@ -46,7 +47,7 @@ def _landed(spark: SparkSession, tables_dir: str, folder: str | None = None) ->
     if folder is not None:
         # Filtering before spreading keeps the filter in the Parquet scan.
         landed = landed.where(F.col("folder") == folder)
-    return spread_small_scan(landed)
+    return spread_scan(landed)
 
 
 # ---------------------------------------------------------------------------
@@ -203,7 +204,7 @@ def directory_people_etl(
     ``output_path`` in one pass; returns the people rows.  Spark's listing
     skips names that start with ``_`` or ``.``.
     """
-    landed = spread_small_scan(read_directory(spark, landing_dir, glob=glob, recursive=True))
+    landed = spread_scan(read_directory(spark, landing_dir, glob=glob, recursive=True))
     out = output_path or work_dir(spark, "directory_people_etl")
     write_outcomes(people_outcomes(landed), out)
     return read_people(spark, out)
@@ -262,7 +263,7 @@ def csv_people_incremental(
         if not done["same"]:
             raise ValueError(f"window ({start}, {end}] overlaps the recorded one ({done['window_start']}, {done['next_start']}]")
         return read_people(spark, f"{out}/tables/{done['run']}")
-    landed = spread_small_scan(
+    landed = spread_scan(
         read_table(spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "content", "landed_at"]).where(
             (F.col("landed_at") > F.lit(start)) & (F.col("landed_at") <= F.lit(end))
         )
@@ -316,11 +317,12 @@ def declared_header_rows(landed: DataFrame) -> DataFrame:
     """The declared-header outcomes of ``landed`` in one frame: the columns
     of ``outcome_rows`` plus ``header``, with ``outcome`` 'valid',
     'quarantine' or 'rejected' (one row per rejected file, carrying its
-    header text).  Built from one cut of each file."""
+    header text).  A file's header is tested first, and only accepted files are
+    cut into records."""
     from tributary.operators.people import decode_fields, split_people
 
     declared = F.array(F.lit("name"), F.lit("age"))
-    records = recs.csv_records_with_header(landed)
+    records = recs.csv_records_with_header(landed, declared=declared)
     accepted = F.coalesce(F.col("header") == declared, F.lit(False))
     # The data records of accepted files, and the header record of the others.
     kept = records.where(F.when(accepted, F.col("record_no") >= 1).otherwise(F.col("record_no") == 0))
@@ -408,26 +410,24 @@ def strict_folder_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     first_bad_record_no, first_error``; the first bad record is the earliest
     by (landed_at, file_id, record_no).
     """
-    files = read_table(spark, tables_dir, "landed_files", ["folder"]).groupBy("folder").agg(
-        F.count(F.lit(1)).alias("n_files")
-    )
-    outcomes = people_outcomes(_landed(spark, tables_dir))
-    bad_key = F.when(
-        F.col("error").isNotNull(),
-        F.struct("landed_at", "file_id", "record_no", "error"),
-    )
-    per_folder = outcomes.groupBy("folder").agg(
-        F.count(F.lit(1)).alias("n_records"), F.min(bad_key).alias("_first_bad")
+    bad = F.struct("landed_at", "file_id", "first_bad")
+    per_folder = (
+        file_outcomes(_landed(spark, tables_dir))
+        .groupBy("folder")
+        .agg(
+            F.count(F.lit(1)).alias("n_files"),
+            F.sum("n_records").alias("n_records"),
+            F.min(F.when(F.col("first_bad").isNotNull(), bad)).alias("_first"),
+        )
     )
-    joined = files.join(per_folder, "folder", "left")
-    return joined.select(
+    return per_folder.select(
         "folder",
         "n_files",
-        F.coalesce(F.col("n_records"), F.lit(0)).alias("n_records"),
-        F.col("_first_bad").isNull().alias("ok"),
-        F.col("_first_bad.file_id").alias("first_bad_file_id"),
-        F.col("_first_bad.record_no").alias("first_bad_record_no"),
-        F.col("_first_bad.error").alias("first_error"),
+        "n_records",
+        F.col("_first").isNull().alias("ok"),
+        F.col("_first.file_id").alias("first_bad_file_id"),
+        F.col("_first.first_bad.record_no").alias("first_bad_record_no"),
+        F.col("_first.first_bad.error").alias("first_error"),
     )
 
 
@@ -445,8 +445,3 @@ def quarantine_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_file.groupBy("folder", "error").agg(
         F.sum("_n").cast("long").alias("n_records"), F.count(F.lit(1)).alias("n_files")
     )
-
-
-def csv_people_people(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid people of every landed file, without writing anything."""
-    return valid_people(people_outcomes(_landed(spark, tables_dir)))

@@ -21,7 +21,7 @@ from tributary.operators.people import split_raw_people
 from tributary.session import work_dir
 from tributary.sinks.callbacks import ParquetRecorder, deliver
 from tributary.sinks.text import write_ordered_text
-from tributary.sources.tables import read_table, spread_small_scan
+from tributary.sources.tables import read_table, spread_scan
 
 
 def bind_raw_person(df: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def foreach_sink(spark: SparkSession, tables_dir: str, target: str | None = None
 
 def decoded_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``name, age`` of every CSV data record that decodes without error."""
-    landed = spread_small_scan(read_table(spark, tables_dir, "landed_files", ["file_id", "content"]))
+    landed = spread_scan(read_table(spark, tables_dir, "landed_files", ["file_id", "content"]))
     return decode_records_op(landed).where(F.col("error").isNull()).select("name", "age")
 
 

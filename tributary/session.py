@@ -79,11 +79,6 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def default_partitions(spark: SparkSession) -> int:
-    """The shuffle partition count, used to size range-partitioned scans."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 # Largest side, in bytes, that a job will broadcast after measuring it.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # Largest row count a job will broadcast after counting it.

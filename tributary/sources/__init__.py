@@ -8,8 +8,8 @@ from tributary.sources.files import (
     stream_new_files,
     stream_table,
 )
-from tributary.sources.ranges import expand_ranges, range_source, row_count_range
-from tributary.sources.tables import LANDED_FILE_COLUMNS, read_table, spread_small_scan, table_path, table_schema
+from tributary.sources.ranges import expand_ranges, range_source
+from tributary.sources.tables import read_table, spread_scan, table_path
 
 __all__ = [
     "list_directory",
@@ -20,10 +20,7 @@ __all__ = [
     "stream_table",
     "expand_ranges",
     "range_source",
-    "row_count_range",
-    "LANDED_FILE_COLUMNS",
     "read_table",
-    "spread_small_scan",
+    "spread_scan",
     "table_path",
-    "table_schema",
 ]

@@ -7,15 +7,8 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-# Columns of the landed-files table that the CSV jobs carry along.
-LANDED_FILE_COLUMNS = (
-    "file_id",
-    "folder",
-    "file_name",
-    "content",
-    "landed_at",
-    "modified_at",
-)
+# The session setting that spread_scan reads.
+SCAN_TASKS = "tributary.scan.tasks"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -45,21 +38,13 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame |
         return None
 
 
-def table_schema(spark: SparkSession, tables_dir: str, name: str):
-    """The table's schema, for building a stream reader over the same layout."""
-    return spark.read.parquet(table_path(tables_dir, name)).schema
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Deal the rows of a scan over ``tributary.scan.tasks`` tasks, where the session sets it.
 
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer tasks than cores over all cores.
-
-    A table stored as one row group is scanned by a single task, and
-    CPU-heavy per-row work after it (cutting CSV, exact products) would then
-    run on one core.  Such an input is small by construction, so a
-    round-robin repartition is cheap; a large table already has a task per
-    split and is returned untouched, so no shuffle is added at scale.
+    A table stored as a few long row groups is scanned by as few tasks, and
+    CPU-heavy work on its rows (cutting CSV, exact products) then runs on as few
+    cores.  Set the number for such tables; it costs a shuffle of the scanned
+    rows.  Unset, every scan stays as it is.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    tasks = df.sparkSession.conf.get(SCAN_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df
