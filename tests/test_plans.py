@@ -15,7 +15,7 @@ def _plan(df):
 
 
 def test_folder_filter_reaches_parquet_scan(spark, data_dir):
-    landed = people._landed(spark, os.path.join(data_dir, "sf0.001"), "/srv/landing/people/verified")
+    landed = people.landed_files(spark, os.path.join(data_dir, "sf0.001"), "/srv/landing/people/verified")
     plan = _plan(landed)
     assert "PushedFilters: [IsNotNull(folder), EqualTo(folder,/srv/landing/people/verified)]" in plan
     assert "content" in plan and "modified_at" not in plan

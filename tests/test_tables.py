@@ -238,7 +238,7 @@ def test_incremental_rerun_returns_the_recorded_window(spark, tables, scratch):
     assert again == a
     # A run that never reached the window log (an interrupted one) is ignored.
     orphan = os.path.join(out, "tables", "window=orphan", "run=0")
-    people.write_outcomes(people.people_outcomes(people._landed(spark, folder)), orphan)
+    people.write_outcomes(people.people_outcomes(people.landed_files(spark, folder)), orphan)
     whole = people_rows(landed[(landed.landed_at > t1) & (landed.landed_at <= t3)])
     assert _bag(people.read_incremental_people(spark, out).collect()) == a + b == whole
 

@@ -40,7 +40,8 @@ DEFAULT_CONCAT_FOLDER = "/srv/landing/people/main"
 DEFAULT_WINDOW = (dt.datetime(2026, 11, 1, tzinfo=dt.UTC), dt.datetime(2026, 12, 1, tzinfo=dt.UTC))
 
 
-def _landed(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def landed_files(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The landed files with their contents, of one folder or of all."""
     landed = read_table(
         spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "content", "landed_at"]
     )
@@ -57,18 +58,18 @@ def _landed(spark: SparkSession, tables_dir: str, folder: str | None = None) ->
 def csv_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed file cut into CSV records of unquoted fields, header
     included: ``file_id, record_no, fields``."""
-    return recs.csv_fields(_landed(spark, tables_dir))
+    return recs.csv_fields(landed_files(spark, tables_dir))
 
 
 def csv_header_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data record keyed by its own file's header:
     ``file_id, record_no, key, value``."""
-    return recs.csv_header_map(_landed(spark, tables_dir))
+    return recs.csv_header_map(landed_files(spark, tables_dir))
 
 
 def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data record decoded to ``name, age`` with its first error."""
-    return decode_records_op(_landed(spark, tables_dir))
+    return decode_records_op(landed_files(spark, tables_dir))
 
 
 def concat_files(spark: SparkSession, tables_dir: str, folder: str = DEFAULT_CONCAT_FOLDER) -> DataFrame:
@@ -77,7 +78,7 @@ def concat_files(spark: SparkSession, tables_dir: str, folder: str = DEFAULT_CON
     ``ordinal`` numbers the rows 1..N: each file's records form one
     contiguous block in record order, files in (landed_at, file_id) order.
     """
-    landed = _landed(spark, tables_dir, folder)
+    landed = landed_files(spark, tables_dir, folder)
     data = recs.csv_data_records(landed, keep=("file_id", "landed_at"))
     numbered = with_ordinal(
         data.select("file_id", "landed_at", "record_no", "fields"),
@@ -173,7 +174,7 @@ def csv_people_etl(spark: SparkSession, tables_dir: str, folder: str = DEFAULT_S
     Any invalid record fails the run; otherwise the rows are written to a
     new table under the checkpoint folder and returned from there.
     """
-    landed = _landed(spark, tables_dir, folder)
+    landed = landed_files(spark, tables_dir, folder)
     out = work_dir(spark, "csv_people_etl")
     run_strict_etl(landed, out)
     return spark.read.parquet(out)
@@ -185,7 +186,7 @@ def csv_people_etl_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     Writes both tables in one job and returns the people table.
     """
     out = work_dir(spark, "csv_people_etl_quarantine")
-    write_outcomes(people_outcomes(_landed(spark, tables_dir)), out)
+    write_outcomes(people_outcomes(landed_files(spark, tables_dir)), out)
     return read_people(spark, out)
 
 
@@ -215,14 +216,14 @@ def csv_people_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``folder, file_id, file_name, record_no, error, fields`` for every data
     record that fails decoding or name splitting, for review or replay."""
     out = work_dir(spark, "csv_people_quarantine")
-    write_outcomes(people_outcomes(_landed(spark, tables_dir)), out)
+    write_outcomes(people_outcomes(landed_files(spark, tables_dir)), out)
     return read_quarantine(spark, out)
 
 
 def declared_header_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files the declared-header mode rejects whole: ``file_id, header``
     for every file with records whose header is not exactly ``name,age``."""
-    return rejected_files(_landed(spark, tables_dir))
+    return rejected_files(landed_files(spark, tables_dir))
 
 
 WINDOWS_DDL = "window_start timestamp, next_start timestamp, run string"
@@ -307,7 +308,7 @@ def csv_people_declared_header(
     files (``rejected``: file_id and header, see ``read_rejected``).  Each
     file's content is read once.  Returns the people rows.
     """
-    rows = declared_header_rows(_landed(spark, tables_dir))
+    rows = declared_header_rows(landed_files(spark, tables_dir))
     out = output_path or work_dir(spark, "csv_people_declared_header")
     rows.write.mode("errorifexists").partitionBy(OUTCOME).parquet(out)
     return read_people(spark, out)
@@ -380,7 +381,7 @@ def csv_people_to_text(spark: SparkSession, tables_dir: str, output_path: str |
     ``line_no`` order, under a fresh folder (``output_path``, which must not
     exist yet, or a new one under the checkpoint folder).
     """
-    outcomes = people_outcomes(_landed(spark, tables_dir))
+    outcomes = people_outcomes(landed_files(spark, tables_dir))
     valid = outcomes.where(F.col("error").isNull()).select(
         "folder",
         "landed_at",
@@ -412,7 +413,7 @@ def strict_folder_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     bad = F.struct("landed_at", "file_id", "first_bad")
     per_folder = (
-        file_outcomes(_landed(spark, tables_dir))
+        file_outcomes(landed_files(spark, tables_dir))
         .groupBy("folder")
         .agg(
             F.count(F.lit(1)).alias("n_files"),
@@ -433,7 +434,7 @@ def strict_folder_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid records per folder and error: ``folder, error, n_records, n_files``."""
-    outcomes = people_outcomes(_landed(spark, tables_dir))
+    outcomes = people_outcomes(landed_files(spark, tables_dir))
     # Counting per file first needs no distinct aggregate: a file's records
     # are cut in one task, so this step combines to one row per file and
     # error before any shuffle.
