@@ -23,6 +23,7 @@ from tributary.llm.stored import stored
 from tributary.llm.words import RunHasher, hash_words, split_words
 
 K = 10
+BATCH = 1 << 22  # bytes of text that a task handles at a time
 
 
 def window_anchors(windows: np.ndarray, width: int) -> np.ndarray:
@@ -62,7 +63,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """
 
     def edges(batches):
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BATCH):
             text, *columns = edges_of(batch.column("text"), length)
             row = pa.array(text)
             yield pa.RecordBatch.from_arrays(
@@ -71,8 +72,9 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
             )
 
     every = stored(docs.mapInArrow(edges, "id long, content long, anchor long, edge long, start int, windows int"), "edges")
+    # Joins with a stored table can split the rows of a passage that very many documents share.
     anchors = every.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
-    shared = stored(every.join(anchors, "anchor"), "shared-edges")
+    shared = stored(every.join(stored(anchors, "shared-anchors"), "anchor"), "shared-edges")
     first = shared.groupBy("anchor", "edge").agg(F.min("id").alias("first"))
     branching = first.groupBy("anchor").agg(F.count("*").alias("ways"))
     known = stored(shared.join(first.join(branching, "anchor"), ["anchor", "edge"]).where("first < id or ways > 1"), "known-edges")
@@ -80,7 +82,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     open_ = known.where("first = id").groupBy("id", "content").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 
     def windows(batches):
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BATCH):
             offsets, words = split_words(batch.column("text"))
             hashes = RunHasher(hash_words(words)).windows(length)
             runs = batch.column("runs")
@@ -96,7 +98,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     single = docs.join(open_.hint("shuffle_hash"), ["id", "content"]).select("id", "content", "text", "runs")
     single = stored(single.mapInArrow(windows, "id long, content long, hash long, start int"), "windows")
     least = single.groupBy("hash").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
-    single = single.join(least, "hash").where("a < id").select("id", "content", "start", (F.col("start") + length).alias("end"))
+    single = single.join(stored(least, "shared-windows"), "hash").where("a < id").select("id", "content", "start", (F.col("start") + length).alias("end"))
     # At most one span for each word of the row.
     return whole.unionByName(single).groupBy("id", "content").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
@@ -120,7 +122,7 @@ def remove_repeated_spans(
     schema = StructType(others).add("n_words", "long").add("n_removed", "long")
 
     def keep(batches):
-        for batch in small_batches(batches, text_col):
+        for batch in small_batches(batches, text_col, BATCH):
             texts, spans = batch.column(text_col), batch.column("__spans")
             offsets, words = split_words(texts)
             row = np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(spans), 0).to_numpy())
