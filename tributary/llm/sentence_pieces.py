@@ -194,7 +194,7 @@ def _replaced(df: DataFrame, old: str, new: str, kind, change) -> DataFrame:
     schema = StructType([f for f in df.schema if f.name not in (old, new)]).add(new, kind)
 
     def run(batches):
-        for batch in small_batches(batches, old, 1 << 24):
+        for batch in small_batches(batches, old):
             kept = [n for n in schema.names if n != new]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), change(batch.column(old))], names=[*kept, new])
 
