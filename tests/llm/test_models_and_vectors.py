@@ -32,6 +32,24 @@ def test_similar_vectors_match_brute_force(spark):
     assert got == want and max(n for n, _ in want.values()) > 10
 
 
+def test_similar_vectors_find_rare_pairs_in_a_crowd(spark):
+    rng = np.random.default_rng(5)
+    crowd = np.eye(64)[0] + rng.normal(size=(6000, 64)) * 0.05
+    rare = np.repeat(np.eye(64)[1:41] + 0.3 * np.eye(64)[0], 2, axis=0) + rng.normal(size=(80, 64)) * 0.005
+    x = np.vstack([crowd, rare]).astype(np.float32)
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    want = dict(enumerate(((unit @ unit.T >= 0.98).sum(1) - 1).tolist()))
+    df = spark.createDataFrame([(i, v, 0) for i, v in enumerate(x.tolist())], SCHEMA)
+    got = {r.vec_id: r.n_links for r in similar_vectors(df).collect()}
+    assert got == want and all(want[i] == 1 for i in range(6000, 6080))
+
+
+def test_similar_vectors_count_their_own_copies(spark):
+    x = np.random.default_rng(6).normal(size=(200, 8)).tolist()
+    df = spark.createDataFrame([(i, x[i % 200], 0) for i in range(400)], SCHEMA)
+    assert {r.n_links for r in similar_vectors(df, least=1.0).collect()} == {1}
+
+
 def test_nearest_vectors_match_brute_force(spark):
     df, x, _ = vectors(spark)
     x, ids = np.floor(1024 * np.vstack([x, np.zeros(8), x[5], x[5]])), np.array([*range(400), 401, 404, 405])

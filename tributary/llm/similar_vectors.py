@@ -1,9 +1,8 @@
-"""Groups of nearly equal vectors, found with small-world graphs per shard.
+"""Groups of nearly equal vectors, found by comparing all vectors of a label.
 
-Each shard of a label's vectors gets a hierarchical navigable small-world graph.
-Every vector is searched in every shard of its label.  A brute-force audit of
-some searches follows; when it finds a missing link, the beam is widened, at
-last to the whole shard.
+A label's vectors are dealt into shards, and blocks of them are compared with
+every shard by matrix products.  No pair is left out.  At this shard size that
+also takes far less time than walking a neighbour graph of each shard.
 """
 
 from __future__ import annotations
@@ -18,98 +17,18 @@ from tributary.llm.groups import group_starts, groups_of
 from tributary.llm.stored import stored
 
 SHARD, QUERIES = 4096, 512
-NEAREST, LEVEL = 12, 16
-AUDITED = 24
 
 
-class SmallWorld:
-    """The graph over unit vectors.
-
-    Level 0 has all vectors and each next level about one in ``LEVEL`` of them.
-    A vector is linked to its nearest ones in the level and to some at ranks that
-    grow by half each, so that any place is a few steps away.
-    """
-
-    def __init__(self, vectors: np.ndarray):
-        self.vectors, self.levels = vectors, []
-        nodes = np.arange(len(vectors))
-        while True:
-            ranks = [*range(1, NEAREST + 1)]
-            while ranks[-1] * 1.5 < len(nodes) - 1:
-                ranks.append(int(ranks[-1] * 1.5))
-            ranks = np.minimum(ranks, len(nodes) - 1)
-            links = np.empty((len(nodes), len(ranks)), np.int32)
-            for at in range(0, len(nodes), 512):
-                near = np.argsort(-(vectors[nodes[at : at + 512]] @ vectors[nodes].T), axis=1)
-                links[at : at + 512] = near[:, ranks]
-            # Links back, first to those that few others are linked to.
-            back = np.repeat(np.arange(len(nodes), dtype=np.int32)[:, None], NEAREST, axis=1)
-            order = np.argsort(-np.bincount(links[:, :NEAREST].reshape(-1), minlength=len(nodes)), kind="stable")
-            for j in range(NEAREST):
-                back[links[order, j], j] = order
-            self.levels.append((nodes, nodes[np.concatenate([links, back], axis=1)]))
-            if len(nodes) <= LEVEL:
-                break
-            nodes = nodes[::LEVEL]
-
-    def search(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """``(query, vector)`` pairs found with a cosine of ``least`` or more, all queries side by side."""
-        rows = np.arange(len(queries))
-        best = np.full(len(queries), self.levels[-1][0][0])
-        for nodes, links in self.levels[:0:-1]:
-            while True:  # step to the nearest neighbour as long as that helps
-                options = np.column_stack([best, links[np.searchsorted(nodes, best)]])
-                near = options[rows, np.argmax(np.einsum("qd,qod->qo", queries, self.vectors[options]), axis=1)]
-                if (near == best).all():
-                    break
-                closer = np.einsum("qd,qd->q", queries, self.vectors[near]) > np.einsum("qd,qd->q", queries, self.vectors[best])
-                if not closer.any():
-                    break
-                best = np.where(closer, near, best)
-        n, links, width = len(self.vectors), self.levels[0][1], min(beam, len(self.vectors))
-        # The walk goes by rounded cosines; what it finds is confirmed with exact ones.
-        near, asked, floor = self.vectors.astype(np.float32), queries.astype(np.float32), np.float32(least - 1e-5)
-        cosines = np.full((len(queries), n), -2, np.float32)
-        cosines[rows, best] = np.einsum("qd,qd->q", asked, near[best])
-        top = np.full((len(queries), width), -2, np.float32)  # the beam of each query
-        top[:, 0] = cosines[rows, best]
-        waiting, flat, seen = rows * n + best, cosines.reshape(-1), np.zeros(len(queries) * n, bool)
-        seen[waiting] = True
-        while len(waiting):
-            # Besides the beam's best, everything near enough is followed.
-            good = flat[waiting] >= np.minimum(top.min(axis=1), floor)[waiting // n]
-            steps = waiting[good]
-            query, node = steps // n, steps % n
-            new = ((query * n)[:, None] + links[node]).reshape(-1)
-            new = np.unique(new[~seen[new]])
-            seen[new] = True
-            for at in range(0, len(new), 1 << 12):
-                some = new[at : at + (1 << 12)]
-                flat[some] = np.einsum("pd,pd->p", asked[some // n], near[some % n])
-            waiting = new
-            if len(new):
-                # The new ones of each query side by side, to renew its beam.
-                owner = new // n
-                first = np.flatnonzero(np.diff(owner, prepend=-1))
-                place = np.arange(len(new)) - np.repeat(first, np.diff(first, append=len(new)))
-                wide = np.full((len(first), width + place.max() + 1), -2, np.float32)
-                wide[:, :width] = top[owner[first]]
-                wide[np.repeat(np.arange(len(first)), np.diff(first, append=len(new))), width + place] = flat[new]
-                top[owner[first]] = np.partition(wide, -width, axis=1)[:, -width:]
-        query, node = np.nonzero(cosines >= floor)
-        sure = np.einsum("pd,pd->p", queries[query], self.vectors[node]) >= least
-        return query[sure], node[sure]
-
-
-def audited_search(graph: SmallWorld, queries: np.ndarray, least: float, beam: int = 16) -> tuple[np.ndarray, np.ndarray]:
-    """Search with a beam that doubles until a brute-force look at some queries finds no missing link."""
-    audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    there = (np.einsum("qd,vd->qv", queries[audited], graph.vectors) >= least).sum(1)
-    while True:
-        query, node = graph.search(queries, least, beam)
-        if beam >= len(graph.vectors) or (np.bincount(query, minlength=len(queries))[audited] >= there).all():
-            return query, node
-        beam *= 4
+def near_pairs(queries: np.ndarray, vectors: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All ``(query, vector)`` pairs of unit vectors with a cosine of ``least`` or more."""
+    cosines = queries @ vectors.T
+    near = cosines >= least
+    # A matrix product can round the two orders of a pair differently, so close calls are summed again in one fixed order.
+    query, node = np.nonzero(np.abs(cosines - least) <= 1e-12)
+    for at in range(0, len(query), 1 << 12):
+        q, v = query[at : at + (1 << 12)], node[at : at + (1 << 12)]
+        near[q, v] = np.einsum("pd,pd->p", queries[q], vectors[v]) >= least
+    return np.nonzero(near)
 
 
 def _joined(query: np.ndarray, node: np.ndarray, names: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -163,28 +82,17 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_
         grouped = dealt.select("kind_no", part.alias("part"), "node", "n", "v").repartition("kind_no", "part").sortWithinPartitions("kind_no", "part")
         return grouped.mapInArrow(pack, "kind_no long, nodes binary, counts binary, vectors binary")
 
-    def build(batches):
-        import pickle
-
-        for batch in batches:
-            graphs = []
-            for raw, nodes in zip(batch.column("vectors").to_pylist(), batch.column("nodes").to_pylist()):
-                graphs.append(pickle.dumps(SmallWorld(np.frombuffer(raw).reshape(len(nodes) // 8, -1)).levels))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(graphs, pa.binary())], names=[*batch.schema.names, "graph"])
-
-    shards = stored(packed(SHARD).mapInArrow(build, "kind_no long, nodes binary, counts binary, vectors binary, graph binary"), "graphs")
+    shards = stored(packed(SHARD), "vector-shards")
     queries = packed(QUERIES).select("kind_no", F.col("nodes").alias("asked"), F.col("vectors").alias("queries"))
 
     def search(batches):
-        import pickle
-
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 nodes, asked = np.frombuffer(row["nodes"], np.int64), np.frombuffer(row["asked"], np.int64)
-                graph = SmallWorld.__new__(SmallWorld)
-                graph.vectors, graph.levels = np.frombuffer(row["vectors"]).reshape(len(nodes), -1), pickle.loads(row["graph"])
-                query, node = audited_search(graph, np.frombuffer(row["queries"]).reshape(len(asked), -1), least)
+                query, node = near_pairs(np.frombuffer(row["queries"]).reshape(len(asked), -1), np.frombuffer(row["vectors"]).reshape(len(nodes), -1), least)
+                other = asked[query] != nodes[node]  # a vector's own copies are counted already
+                query, node = query[other], node[other]
                 links = np.bincount(query, weights=np.frombuffer(row["counts"], np.int64)[node], minlength=len(asked))
                 both, reach = np.concatenate([asked, nodes]), _joined(query, node, asked, nodes)
                 count = np.concatenate([links, np.zeros(len(nodes))]).astype(np.int64)
@@ -194,11 +102,11 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_
     found = stored(found.mapInArrow(search, "a long, b long, links long"), "vector-links")
     counts = found.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "node")
     groups = classes.join(counts, "node").join(connected_components(found), "node", "left")
-    groups = groups.select("kind", "v", "links", F.coalesce("component", "node").alias("component"))
+    groups = groups.select("kind", "v", (F.col("n") - 1 + F.col("links")).alias("links"), F.coalesce("component", "node").alias("component"))
     members = used.join(groups, ["kind", "v"]).select("id", "links", "component")
     members = stored(members, "linked-vectors")
     smallest = members.groupBy("component").agg(F.min("id").alias("least"))
-    linked = members.join(smallest, "component").select("id", (F.col("links") - 1).alias("n_links"), F.col("least").alias("component_id"))
+    linked = members.join(smallest, "component").select("id", F.col("links").alias("n_links"), F.col("least").alias("component_id"))
     alone = rows.where(~F.coalesce(good, F.lit(False))).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     every = linked.unionByName(alone)
     return every.select(F.col("id").alias(id_col), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
