@@ -4,14 +4,17 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
 from tributary.llm.near_duplicates import near_duplicates
 from tributary.llm.packing import pack_documents, plan_slots
-from tributary.llm.repeated_spans import remove_repeated_spans
+from tributary.llm.repeated_spans import edges_of, remove_repeated_spans
 from tributary.llm.secrets import redact, scan_secrets
 from tributary.llm.sentence_pieces import pieces_with_check
 from tributary.llm.token_files import decode_ids, encode_ids, read_token_files, write_token_files
+from tributary.llm.words import BASE
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -108,6 +111,37 @@ def test_repeated_spans_match_brute_force(docs, texts):
     assert remove_repeated_spans(docs.limit(0)).count() == 0
 
 
+def same_hash_passages() -> tuple[str, str]:
+    """Two different passages of 50 made-up words with one hash, and the same 20 words at the end."""
+    names = [f"w{i}" for i in range(200_000)]
+    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in names], np.uint64)
+    order = np.argsort(hashes << np.uint64(32))
+    apart = hashes[order[1:]] - hashes[order[:-1]]
+    pick = int(np.argmax(apart & (~apart + np.uint64(1))))  # the two words whose hashes agree in most low bits
+    pair = [names[order[pick]], names[order[pick + 1]]]
+    choices = np.random.default_rng(4).integers(0, 2, (400_000, 30))
+    powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(29, BASE)]))
+    sums = (choices.astype(np.uint64) * (powers * apart[pick])).sum(1, dtype=np.uint64)
+    order = np.argsort(sums, kind="stable")
+    for i in np.flatnonzero(sums[order[1:]] == sums[order[:-1]]):
+        a, b = choices[order[i]], choices[order[i + 1]]
+        if (a != b).any():
+            for seed in range(50):
+                end = " ".join(f"end{seed}.{i}" for i in range(20))
+                one, two = (" ".join([*(pair[c] for c in x), end]) for x in (a, b))
+                edges = [edges_of(pa.array([t]), 50) for t in (one, two)]
+                if edges[0][1] == edges[1][1] and edges[0][2] == edges[1][2]:
+                    return one, two
+    raise AssertionError("no such passages")
+
+
+def test_passages_with_one_hash_but_other_words_stay(spark):
+    one, two = same_hash_passages()
+    assert one != two
+    docs = spark.createDataFrame([(1, one), (2, two), (3, one + " more")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_spans(docs).collect()} == {1: one, 2: two, 3: "more"}
+
+
 def test_near_duplicates(docs, texts):
     rows = near_duplicates(docs).collect()
     assert len(rows) == len(texts)

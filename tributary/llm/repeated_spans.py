@@ -5,8 +5,9 @@ word.  It is compacted in two steps.  Each window of ``length`` words is
 represented by the k-word run with the least hash in it, its anchor;
 neighbouring windows with one anchor form an edge, a nonbranching path whose
 content has one hash.  Joins find the edges that an earlier document has too.
-Only where an anchor continues in several ways are windows compared one by one,
-by their words at the recorded places.
+Only where an anchor continues in several ways are windows looked up one by one.
+Hashes only propose repeats: each comes with the place where its first document
+has it, and words are removed only where they equal the words there.
 """
 
 from __future__ import annotations
@@ -55,11 +56,41 @@ def edges_of(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     return text[start], anchors[start].view(np.int64), edge.view(np.int64), start - offsets[text[start]], end - start
 
 
+def merged_repeats(row: np.ndarray, start: np.ndarray, end: np.ndarray, source: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(first, end)``: overlapping spans of a row that continue one passage of a source, as one.
+
+    ``at`` is where the source has each span; ``first`` picks each passage's first span.
+    """
+    order = np.lexsort((start, at - start, source, row))
+    row, start, end, source, shift = row[order], start[order], end[order], source[order], (at - start)[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (source[1:] != source[:-1]) | (shift[1:] != shift[:-1])
+    # Ends so far within each passage: groups are set apart by more than any end.
+    apart = np.cumsum(new) * (end.max(initial=0) + 1)
+    reach = np.maximum.accumulate(end + apart)
+    new[1:] |= start[1:] + apart[1:] > reach[:-1]
+    first = np.flatnonzero(new)
+    return order[first], (reach - apart)[np.append(first[1:], len(row)) - 1] if len(row) else end
+
+
+def equal_stretches(own: pa.DictionaryArray, places: np.ndarray, others: pa.DictionaryArray, passage: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(start, end)`` in ``own`` of each stretch of ``length`` words or more that equals the passage laid beside it."""
+    known = pc.fill_null(pc.index_in(others.dictionary, value_set=own.dictionary), -1).to_numpy(zero_copy_only=False)
+    equal = own.indices.to_numpy()[places] == known[others.indices.to_numpy()]
+    new = np.ones(len(equal), bool)
+    new[1:] = (equal[1:] != equal[:-1]) | (passage[1:] != passage[:-1])
+    first = np.flatnonzero(new)
+    size = np.diff(first, append=len(equal))
+    sure = equal[first] & (size >= length)
+    return places[first[sure]], places[first[sure]] + size[sure]
+
+
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """Spans of ``docs (id long, content long, text)`` that repeat a row with a smaller id.
 
-    Returns ``(id, content, spans)`` with the spans as ``{start, end}`` in words; a
-    row whose words all differ from earlier ones is left out.  They may overlap.
+    Returns ``(id, content, spans)`` with the spans as ``{start, words}``: the place
+    in the row and the words that the first such row has there, to compare.  Rows
+    without a likely repeat are left out.  Spans may overlap.
     """
 
     def edges(batches):
@@ -75,11 +106,11 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     # Joins with a stored table can split the rows of a passage that very many documents share.
     anchors = every.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
     shared = stored(every.join(stored(anchors, "shared-anchors"), "anchor"), "shared-edges")
-    first = shared.groupBy("anchor", "edge").agg(F.min("id").alias("first"))
+    first = shared.groupBy("anchor", "edge").agg(F.min(F.struct("id", "content", "start")).alias("first"))
     branching = first.groupBy("anchor").agg(F.count("*").alias("ways"))
-    known = stored(shared.join(first.join(branching, "anchor"), ["anchor", "edge"]).where("first < id or ways > 1"), "known-edges")
-    whole = known.where("first < id").select("id", "content", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
-    open_ = known.where("first = id").groupBy("id", "content").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    known = stored(shared.join(first.join(branching, "anchor"), ["anchor", "edge"]).where("first.id < id or ways > 1"), "known-edges")
+    whole = known.where("first.id < id").select("id", "content", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"), "first")
+    open_ = known.where("first.id = id").groupBy("id", "content").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 
     def windows(batches):
         for batch in small_batches(batches, "text", BATCH):
@@ -97,10 +128,52 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
 
     single = docs.join(open_.hint("shuffle_hash"), ["id", "content"]).select("id", "content", "text", "runs")
     single = stored(single.mapInArrow(windows, "id long, content long, hash long, start int"), "windows")
-    least = single.groupBy("hash").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
-    single = single.join(stored(least, "shared-windows"), "hash").where("a < id").select("id", "content", "start", (F.col("start") + length).alias("end"))
+    least = single.groupBy("hash").agg(F.min(F.struct("id", "content", "start")).alias("first"), F.max("id").alias("b")).where("first.id < b")
+    single = single.join(stored(least, "shared-windows"), "hash").where("first.id < id").select("id", "content", "start", (F.col("start") + length).alias("end"), "first")
     # At most one span for each word of the row.
-    return whole.unionByName(single).groupBy("id", "content").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = F.collect_list(F.struct("start", "end", F.col("first.id").alias("id"), F.col("first.content").alias("content"), F.col("first.start").alias("at")))
+    likely = whole.unionByName(single).groupBy("id", "content").agg(spans.alias("spans"))
+
+    def merge(batches):
+        for batch in batches:
+            spans = batch.column("spans")
+            row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(spans).to_numpy())
+            start, end, ids, contents, at = (c.to_numpy().astype(np.int64) for c in spans.flatten().flatten())
+            _, source = np.unique(np.column_stack([ids, contents]), axis=0, return_inverse=True)
+            first, end = merged_repeats(row, start, end, source.reshape(-1), at)
+            own = pa.array(row[first])
+            columns = start[first], ids[first], contents[first], at[first], at[first] + end - start[first]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(own), batch.column("content").take(own), *map(pa.array, columns)],
+                names=["id", "content", "start", "first_id", "first_content", "first_start", "first_end"],
+            )
+
+    place = ["first_id", "first_content", "first_start", "first_end"]
+    likely = stored(likely.mapInArrow(merge, "id long, content long, start long, first_id long, first_content long, first_start long, first_end long"), "likely-repeats")
+    asked = likely.select(*place).distinct().groupBy(F.col("first_id").alias("id"), F.col("first_content").alias("content"))
+    asked = asked.agg(F.collect_list(F.struct("first_start", "first_end")).alias("places"))
+
+    def quote(batches):
+        for batch in small_batches(batches, "text", BATCH):
+            offsets, words = split_words(batch.column("text"))
+            places = batch.column("places")
+            row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(places).to_numpy())
+            start, end = (c.to_numpy() for c in places.flatten().flatten())
+            for at in range(0, max(len(row), 1), 1 << 10):
+                some = slice(at, at + (1 << 10))
+                n, own = (end - start)[some], pa.array(row[some])
+                ends = np.concatenate([[0], np.cumsum(n)])
+                picked = np.repeat((offsets[row] + start)[some] - ends[:-1], n) + np.arange(ends[-1])
+                lists = pa.LargeListArray.from_arrays(pa.array(ends), words.take(pa.array(picked)).cast(pa.large_string()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(own), batch.column("content").take(own), pa.array(start[some]), pa.array(end[some]), pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())],
+                    names=[*place, "words"],
+                )
+
+    quoted = docs.join(asked.hint("shuffle_hash"), ["id", "content"]).select("id", "content", "text", "places")
+    # Rows that are equal in id and text quote the same words.
+    quoted = stored(quoted.mapInArrow(quote, "first_id long, first_content long, first_start long, first_end long, words string"), "first-passages")
+    return likely.join(quoted, place).groupBy("id", "content").agg(F.collect_set(F.struct("start", "words")).alias("spans"))
 
 
 def remove_repeated_spans(
@@ -126,9 +199,13 @@ def remove_repeated_spans(
             texts, spans = batch.column(text_col), batch.column("__spans")
             offsets, words = split_words(texts)
             row = np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(spans), 0).to_numpy())
+            start, first = spans.flatten().flatten()
+            ends, first = split_words(first)
+            passage = np.repeat(np.arange(len(row)), np.diff(ends))
+            places = (offsets[row] + start.to_numpy() - ends[:-1])[passage] + np.arange(len(passage))
             change = np.zeros(len(words) + 1, np.int64)
-            for name, by in ((0, 1), (1, -1)):
-                np.add.at(change, offsets[row] + spans.flatten().field(name).to_numpy(), by)
+            for at, by in zip(equal_stretches(words, places, first, passage, length), (1, -1)):
+                np.add.at(change, at, by)
             kept = np.cumsum(change)[:-1] == 0
             ends = np.concatenate([[0], np.cumsum(kept)])[offsets]
             n, removed = np.diff(offsets), np.diff(offsets) - np.diff(ends)
