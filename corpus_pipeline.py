@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.near_duplicates import near_duplicates
+from tributary.llm.near_duplicates import without_near_duplicates
 from tributary.llm.packing import pack_documents
 from tributary.llm.queries import tokenizer_file
 from tributary.llm.repeated_spans import remove_repeated_spans
@@ -33,8 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group (five-word shingles, similarity 0.8 or more)."""
-    kept = near_duplicates(docs, k=5).where("kept").select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(kept.hint("shuffle_hash"), F.expr("doc_id <=> __id")).select(*docs.columns)
+    return without_near_duplicates(docs, k=5)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from corpus_pipeline import drop_near_duplicates
 from tributary.llm.near_duplicates import near_duplicates
 from tributary.llm.packing import pack_documents, plan_slots
 from tributary.llm.repeated_spans import edges_of, remove_repeated_spans
@@ -151,3 +152,13 @@ def test_near_duplicates(docs, texts):
     assert all(groups[i] == (i, True) for i in (3, 4, 5, 8, 9, 12))
     assert {r.n_shingles for r in rows if r.doc_id in (3, 4, 5)} == {0}
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark, texts):
+    base, edited, other = texts[0][1], texts[2][1], texts[12][1]
+    rows = [(1, base, "b"), (1, base, "a"), (1, edited, "c"), (None, base, "d"), (None, other, "e"), (None, other + " end", "f"), (None, "", "g"), (None, "", "h"), (5, None, "i")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = drop_near_duplicates(spark, docs, "").collect()
+    assert len(got) == 5 and {r.source for r in got} > {"g", "h", "i"}
+    assert sum(r.doc_id == 1 for r in got) == 1 and sum(r.source in "ef" for r in got) == 1
+    assert not {r.source for r in got} & {"b", "d"}

@@ -117,16 +117,45 @@ def near_duplicates(docs: DataFrame, k: int = 4, percent: int = 80, id_col: str
     repeat an id count one by one, and a null id is never the smallest unless
     nothing else is there.  Other columns are ignored.
     """
+    found = _grouped(docs, k, percent, id_col, text_col)
+    least = found.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
+    component = F.coalesce("least", "id")
+    return found.join(least, "component", "left").select(
+        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
+    )
+
+
+def without_near_duplicates(docs: DataFrame, k: int = 4, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each group of ``near_duplicates``, and every row whose text has no words.
+
+    The row with the smallest id stays, null ids last.  Among rows with one id, the
+    text's hash decides, and among those with one text too, the other columns.
+    """
+    found = _grouped(docs, k, percent, id_col, text_col).groupBy("component", "id", "content").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "content", "copies")).alias("first")
+    kept = found.where("component is not null").groupBy("component").agg(first).select("first.id", "first.content", "first.copies")
+    wordless = found.where("component is null").select("id", "content", F.lit(1).cast("long").alias("copies"))
+    kept = stored(kept.unionByName(wordless).select(F.col("id").alias("__id"), F.col("content").alias("__content"), "copies"), "kept-rows")
+    same = F.col(id_col).cast("long").eqNullSafe(F.col("__id")) & (F.xxhash64(text_col) == F.col("__content"))
+    single = docs.join(kept.where("copies = 1").drop("copies").hint("shuffle_hash"), same).select(*docs.columns)
+    copied = docs.join(kept.where("copies > 1").drop("copies").hint("shuffle_hash"), same)
+    copied = copied.groupBy("__id", "__content").agg(F.min(F.struct(*docs.columns)).alias("__row")).select("__row.*")
+    return single.unionByName(copied)
+
+
+def _grouped(docs: DataFrame, k: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """``(id, content, n_shingles, component)`` for each row; ``content`` is the text's hash, and texts without words have no component."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    hashed = texts.withColumn("content", F.xxhash64("text"))
 
     def sketch(batches):
         for batch in small_batches(batches, 1):
             offsets, hashes = shingle_sets(batch.column(1), k)
             marks = [s.tobytes() for s in signatures(offsets, hashes)]
-            columns = [batch.column(0), pa.array(np.diff(offsets)), pa.array(fingerprints(offsets, hashes)), pa.array(marks, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "node", "signature"])
+            columns = [batch.column(0), batch.column(2), pa.array(np.diff(offsets)), pa.array(fingerprints(offsets, hashes)), pa.array(marks, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "content", "n_shingles", "node", "signature"])
 
-    sketches = stored(texts.mapInArrow(sketch, "id long, n_shingles long, node long, signature binary"), "sketches")
+    sketches = stored(hashed.mapInArrow(sketch, "id long, content long, n_shingles long, node long, signature binary"), "sketches")
     classes = sketches.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("id").alias("id"), F.first("signature").alias("signature"))
     classes = stored(classes, "classes")
 
@@ -168,12 +197,7 @@ def near_duplicates(docs: DataFrame, k: int = 4, percent: int = 80, id_col: str
     links = sets.repartition("grp", "low", "high").sortWithinPartitions("grp", "low", "high").mapInArrow(compare, "a long, b long")
 
     found = sketches.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    found = found.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).alias("component"))
-    least = found.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
-    component = F.coalesce("least", "id")
-    return found.join(least, "component", "left").select(
-        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
-    )
+    return found.select("id", "content", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).alias("component"))
 
 
 def _blocks(blocks, by: str) -> tuple:
