@@ -18,6 +18,7 @@ from tributary.llm.repeated_spans import remove_repeated_spans
 from tributary.llm.secrets import scan_secrets, span_text
 from tributary.llm.sentence_pieces import pieces_with_check
 from tributary.llm.similar_vectors import similar_vectors
+from tributary.llm.source_divergence import source_divergence
 from tributary.llm.token_files import read_token_files, write_token_files
 from tributary.llm.toxicity import fit_toxicity, score_toxicity
 from tributary.llm.vector_search import nearest_vectors
@@ -106,3 +107,8 @@ def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces_with_check(docs, tokenizer_file("piece_bpe_32k.model")).select(
         "doc_id", F.expr("cast(length(pieces) div 4 as long)").alias("n_pieces"), F.crc32("pieces").alias("ids_crc32"), "round_trip"
     )
+
+
+def divergence_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and the ten terms that set each source apart."""
+    return source_divergence(read_table(spark, tables_dir, "documents", ["lang", "source", "text"]))
