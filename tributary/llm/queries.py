@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tributary.llm.near_duplicates import near_duplicates
 from tributary.llm.packing import pack_documents
 from tributary.llm.quality import fit_quality, score_quality
+from tributary.llm.quality_rules import apply_quality_rules
 from tributary.llm.repeated_spans import remove_repeated_spans
 from tributary.llm.secrets import scan_secrets, span_text
 from tributary.llm.sentence_pieces import pieces_with_check
@@ -112,3 +113,9 @@ def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def divergence_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the sources of each language differ in their terms, and the ten terms that set each source apart."""
     return source_divergence(read_table(spark, tables_dir, "documents", ["lang", "source", "text"]))
+
+
+def documents_by_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Faults of every text, and whether it reads like the documents labelled as good."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return apply_quality_rules(docs, read_table(spark, tables_dir, "labels").where("quality = 1"))
