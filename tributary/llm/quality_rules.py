@@ -128,7 +128,8 @@ def apply_quality_rules(
     )
     measured = stored(plain, "measured-texts")
 
-    targets = trusted.select(F.col(id_col).alias("id"), F.lit(1).alias("trusted")).distinct()
+    # Stored, so that its size is known: a small one is sent to every task, and only beyond that are the buckets shuffled.
+    targets = stored(trusted.select(F.col(id_col).alias("id")).distinct(), "trusted-ids").withColumn("trusted", F.lit(1))
     seen = measured.join(targets, "id", "left").select("trusted", F.explode("buckets").alias("bucket"))
     counts = stored(seen.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target")), "bucket-counts")
     totals = counts.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).first()
