@@ -43,6 +43,8 @@ def test_texts_unlike_the_trusted_ones_are_dropped(spark):
     trusted = docs.where("doc_id % 3 = 1")
     got = apply_quality_rules(docs, trusted).collect()
     assert all(r.kept == (r.doc_id % 3 > 0) for r in got)
+    few = apply_quality_rules(docs, trusted, most_trusted=60).collect()
+    assert all(r.kept == (r.doc_id % 3 > 0) for r in few) and {r.score for r in few} != {r.score for r in got}
     again = apply_quality_rules(docs.repartition(5), trusted)
     assert {(r.doc_id, r.score) for r in again.collect()} == {(r.doc_id, r.score) for r in got}
 

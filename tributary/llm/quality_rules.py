@@ -97,13 +97,28 @@ def bucket_count(documents: int) -> int:
     return 1 << max(12, round(512 * documents ** (1 / 3)).bit_length())
 
 
+def _spread_sample(ids: DataFrame, most: int) -> DataFrame:
+    """All distinct ids, or about ``most`` of them where there are more, chosen by their hashes."""
+    ids = stored(ids.where("id is not null").distinct(), "trusted-ids")
+    share = most / max(most, ids.count())
+    return ids.where(F.shiftrightunsigned(F.xxhash64("id"), 33) < int(share * (1 << 31)))
+
+
 def apply_quality_rules(
-    docs: DataFrame, trusted: DataFrame, least_score: float = -0.15, reserve: float = 0.01, prior: float = 30, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    trusted: DataFrame,
+    least_score: float = -0.15,
+    reserve: float = 0.01,
+    prior: float = 30,
+    most_trusted: int = 500_000,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Count the faults of every text, and keep those that read like trusted documents.
 
     ``trusted`` names the documents of the target corpus in a column ``id_col``;
-    the raw corpus is all of ``docs``.  A word or pair weighs the log of its share
+    the raw corpus is all of ``docs``.  Beyond ``most_trusted`` of them, about so
+    many are used, so that their ids fit every task.  A word or pair weighs the log of its share
     in the target over its share in the raw corpus, with the part ``reserve`` of
     the target's share taken from the raw one, and ``prior`` occurrences of each
     bucket spread as usual.  Returns the id column, ``n_words``,
@@ -128,8 +143,7 @@ def apply_quality_rules(
     )
     measured = stored(plain, "measured-texts")
 
-    # Stored, so that its size is known: a small one is sent to every task, and only beyond that are the buckets shuffled.
-    targets = stored(trusted.select(F.col(id_col).alias("id")).distinct(), "trusted-ids").withColumn("trusted", F.lit(1))
+    targets = F.broadcast(_spread_sample(trusted.select(F.col(id_col).alias("id")), most_trusted).withColumn("trusted", F.lit(1)))
     seen = measured.join(targets, "id", "left").select("trusted", F.explode("buckets").alias("bucket"))
     counts = stored(seen.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target")), "bucket-counts")
     totals = counts.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).first()
