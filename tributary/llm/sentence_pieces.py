@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,12 @@ WORDS = 1 << 16  # indexed together; their places fit 30 bits
 
 
 def unused_mark(texts: pa.Array) -> str:
-    """A character that none of the texts holds."""
-    return next(c for c in map(chr, range(0xE000, 0xF8FF)) if not pc.any(pc.match_substring(texts, c)).as_py())
+    """A character that none of the texts holds.
+
+    Batches are smaller than the number of characters in the two planes for private use.
+    """
+    marks = map(chr, chain(range(0xE000, 0xF900), range(0xF0000, 0x10FFFE)))
+    return next(c for c in marks if not pc.any(pc.match_substring(texts, c)).as_py())
 
 
 class PieceEncoder:

@@ -31,7 +31,9 @@ FILE_SCHEMA = (
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """``(symbols, shares, bits)``: the ids that occur and their shares of ``2**bits``, each at least 1."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     bits = min(22, max(12, int(len(symbols) - 1).bit_length() + 4))
     total = 1 << bits
     shares = np.maximum(1, counts * (total - len(symbols)) // max(1, counts.sum())).astype(np.int64)
@@ -44,7 +46,9 @@ def encode_ids(ids: np.ndarray) -> dict:
     symbols, shares, bits = frequency_table(ids)
     steps = -(-len(ids) // BLOCKS)
     grid = np.zeros(steps * BLOCKS, dtype=np.int64)
-    grid[: len(ids)] = np.searchsorted(symbols, ids)  # the rest is padding
+    place = np.zeros(int(symbols[-1]) + 1, np.int64)
+    place[symbols] = np.arange(len(symbols))
+    grid[: len(ids)] = place[ids]  # the rest is padding
     grid = grid.reshape(BLOCKS, steps)
     share = shares.astype(np.uint64)
     first = np.cumsum(share) - share
