@@ -20,6 +20,7 @@ from tributary.llm.secrets import scan_secrets, span_text
 from tributary.llm.sentence_pieces import pieces_with_check
 from tributary.llm.similar_vectors import similar_vectors
 from tributary.llm.source_divergence import source_divergence
+from tributary.llm.token_alignment import align_tokenizers
 from tributary.llm.token_files import read_token_files, write_token_files
 from tributary.llm.toxicity import fit_toxicity, score_toxicity
 from tributary.llm.vector_search import nearest_vectors
@@ -119,3 +120,9 @@ def documents_by_quality_rules(spark: SparkSession, tables_dir: str) -> DataFram
     """Faults of every text, and whether it reads like the documents labelled as good."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
     return apply_quality_rules(docs, read_table(spark, tables_dir, "labels").where("quality = 1"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tokens of a byte-level tokenizer and of a sentence piece model aligned in every text."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
