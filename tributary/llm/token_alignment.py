@@ -156,7 +156,7 @@ def _aligned_blocks(docs: DataFrame, byte_path: str, piece_path: str, block_byte
 
 
 def align_tokenizers(
-    docs: DataFrame, byte_path: str, piece_path: str, block_bytes: int = 1 << 22, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, byte_path: str, piece_path: str, block_bytes: int = 1 << 21, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Align the tokens of two tokenizers in every text, and rate the links by the whole corpus.
 
