@@ -94,16 +94,17 @@ def concat_files(spark: SparkSession, tables_dir: str, folder: str = DEFAULT_CON
 OUTCOME = "outcome"
 
 
-def outcome_rows(outcomes: DataFrame) -> DataFrame:
+def outcome_rows(outcomes: DataFrame, extra: tuple = ()) -> DataFrame:
     """People and quarantine rows in one frame, tagged by ``outcome``.
 
     Writing this once, partitioned by ``outcome``, produces the people table
     (``outcome=valid``) and the quarantine table (``outcome=quarantine``)
-    from a single pass over the input.
+    from a single pass over the input.  ``extra`` names further columns to keep.
     """
     bad = F.col("error").isNotNull()
     return outcomes.select(
         *PEOPLE_COLUMNS,
+        *extra,
         "error",
         F.when(bad, F.col("fields")).alias("fields"),
         F.when(bad, F.lit("quarantine")).otherwise(F.lit("valid")).alias(OUTCOME),

@@ -8,6 +8,7 @@ from tributary.sources.files import (
     stream_new_files,
     stream_table,
 )
+from tributary.sources.live import stream_live_folders
 from tributary.sources.ranges import expand_ranges, range_source
 from tributary.sources.tables import read_table, spread_scan, table_path
 
@@ -17,6 +18,7 @@ __all__ = [
     "read_directory",
     "stream_new_files",
     "stream_directory",
+    "stream_live_folders",
     "stream_table",
     "expand_ranges",
     "range_source",
