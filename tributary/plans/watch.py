@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.operators.chunks import CHUNK, chunk_edges, range_chunks
+from tributary.operators.chunks import with_next
 from tributary.sources.tables import read_table
 
 CREATION = "Creation"
@@ -113,48 +113,43 @@ def folder_listing_at(spark: SparkSession, tables_dir: str, at: dt.datetime = DE
 
 
 def next_landing(landed: DataFrame) -> DataFrame:
-    """Add ``next_landed_at``: the next landing of the same folder and name.
+    """Add ``next_landed_at``: the next landing of the same folder and name."""
+    following = with_next(landed, ["folder", "file_name"], ["landed_at", "file_id"], "_next")
+    return following.withColumn("next_landed_at", F.col("_next.landed_at")).drop("_next")
 
-    Computed per balanced chunk of (folder, name, landed_at) order with a
-    carry across chunk boundaries, so a name that lands extremely often is
-    not one task's work.  Only a name whose landings continue in the next
-    chunk needs a carry (its first landing there); there are fewer such
-    names than chunks, so the carry table is broadcast.
+
+LANDED, CHANGED = 0, 1
+
+
+def with_next_event(landed: DataFrame, events: DataFrame, change: str) -> DataFrame:
+    """Add ``next``: what happens next under each landed file's folder and name.
+
+    That is the next landing (``next.kind`` is ``LANDED``) or the first event of
+    kind ``change`` at or after this landing (``CHANGED``), whichever is first, at
+    ``next.at``.  Events follow the landings of the same moment.  Both are put in
+    one order and read once, so a name that lands or changes very often costs no
+    more than others.
     """
-    keys = ["folder", "file_name"]
-    order = ["landed_at", "file_id"]
-    chunked = range_chunks(landed, keys + order)
-    within = Window.partitionBy(*keys, CHUNK).orderBy(*order)
-    local = chunked.withColumn("_next_in_chunk", F.lead("landed_at").over(within))
-    carry = chunk_edges(chunked, keys, order).select(
-        CHUNK, *keys, F.col("_next_first.landed_at").alias("_next_chunk_first")
+    name = F.substring_index("path", "/", -1)
+    changes = events.where(F.col("change") == change).select(
+        F.expr("left(path, length(path) - length(substring_index(path, '/', -1)) - 1)").alias("folder"),
+        name.alias("file_name"), F.col("observed_at").alias("at"), F.lit(CHANGED).alias("kind"),
     )
-    joined = local.join(F.broadcast(carry), keys + [CHUNK], "left")
-    return joined.withColumn(
-        "next_landed_at", F.coalesce(F.col("_next_in_chunk"), F.col("_next_chunk_first"))
-    ).drop(CHUNK, "_next_in_chunk", "_next_chunk_first")
+    rows = landed.withColumns({"at": F.col("landed_at"), "kind": F.lit(LANDED)}).unionByName(changes, allowMissingColumns=True)
+    following = with_next(rows, ["folder", "file_name"], ["at", "kind", "file_id"], "next")
+    return following.where(F.col("kind") == LANDED).drop("at", "kind")
 
 
-def _new_files_and_creations(spark: SparkSession, tables_dir: str, watched: DataFrame):
-    """New files of watched folders (with ``path`` and ``next_landed_at``),
-    creation events (``_cpath``, ``_created_at``) and the condition under
-    which an event reports a file: same path, at or after its landing and
-    before the name's next landing."""
+def _reported_new_files(spark: SparkSession, tables_dir: str, watched: DataFrame) -> DataFrame:
+    """New files of watched folders with ``reported_at``, the first creation event
+    between their landing and the next landing of the same name."""
     landed = read_table(spark, tables_dir, "landed_files", ["file_id", "folder", "file_name", "landed_at"])
     starts = F.broadcast(started_watches(watched))
     # The landing after a new file's is new as well, so only new files need
     # to be put in order.
     new = landed.join(starts, "folder").where(F.col("landed_at") > F.col("watch_started_at")).drop("watch_started_at")
-    new = next_landing(new).withColumn("path", F.concat(F.col("folder"), F.lit("/"), F.col("file_name")))
-    creations = collect_matching(read_table(spark, tables_dir, "folder_changes")).select(
-        F.col("path").alias("_cpath"), F.col("observed_at").alias("_created_at")
-    )
-    reported = (
-        (F.col("path") == F.col("_cpath"))
-        & (F.col("_created_at") >= F.col("landed_at"))
-        & (F.col("next_landed_at").isNull() | (F.col("_created_at") < F.col("next_landed_at")))
-    )
-    return new, creations, reported
+    new = with_next_event(new, read_table(spark, tables_dir, "folder_changes"), CREATION)
+    return new.withColumn("reported_at", F.when(F.col("next.kind") == CHANGED, F.col("next.at"))).drop("next")
 
 
 def missed_creations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,9 +159,8 @@ def missed_creations(spark: SparkSession, tables_dir: str) -> DataFrame:
     it is missed when no Creation event for its path falls between its
     landing (inclusive) and the next landing of the same name (exclusive).
     """
-    watched = read_table(spark, tables_dir, "watched_folders")
-    new, creations, reported = _new_files_and_creations(spark, tables_dir, watched)
-    return new.join(creations, reported, "left_anti").select("file_id", "folder", "file_name", "landed_at")
+    new = _reported_new_files(spark, tables_dir, read_table(spark, tables_dir, "watched_folders"))
+    return new.where(F.col("reported_at").isNull()).select("file_id", "folder", "file_name", "landed_at")
 
 
 def creation_latency(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -181,14 +175,8 @@ def creation_latency(spark: SparkSession, tables_dir: str, accuracy: int = 10000
     share of the files is never collected into one task.
     """
     watched = read_table(spark, tables_dir, "watched_folders")
-    new, creations, reported = _new_files_and_creations(spark, tables_dir, watched)
-    # A path can be reported more than once; the first report counts.
-    per_file = (
-        new.join(creations, reported, "left")
-        .groupBy("folder", "file_id", "landed_at")
-        .agg(F.min("_created_at").alias("_reported_at"))
-    )
-    delay = (F.unix_micros("_reported_at") - F.unix_micros("landed_at")) / 1000.0
+    per_file = _reported_new_files(spark, tables_dir, watched)
+    delay = (F.unix_micros("reported_at") - F.unix_micros("landed_at")) / 1000.0
     per_folder = per_file.withColumn("delay_ms", delay).groupBy("folder").agg(
         F.count(F.lit(1)).alias("n_new"),
         F.count("delay_ms").alias("n_reported"),
