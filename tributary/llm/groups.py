@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,10 +10,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system.
+
+    Spark keeps Python workers for later tasks, and what they hold adds up.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], text: int | str, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
     """The same rows with about ``size`` bytes of text, or one longer text, to a batch.
 
-    An empty batch is passed on as it is.
+    An empty batch is passed on as it is.  Memory is released between batches.
     """
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy().astype(np.int64))
@@ -21,6 +33,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: int | str, size: int
             before = ends[at - 1] if at else 0
             to = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(at, to - at)
+            release_memory()
             if not batch.num_rows:
                 break
             at = to

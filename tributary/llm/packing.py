@@ -71,7 +71,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         from pyspark import TaskContext
 
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
-        for batch in small_batches(batches, 1):
+        for batch in small_batches(batches, 1, 1 << 22):
             offsets, ids = with_end(*encoder(tokenizer_path).encode(batch.column(1)), end_id)
             raw = memoryview(ids.astype("<u4").tobytes())
             row, out = [], []
