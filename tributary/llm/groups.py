@@ -24,7 +24,7 @@ def release_memory() -> None:
 def small_batches(batches: Iterator[pa.RecordBatch], text: int | str, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
     """The same rows with about ``size`` bytes of text, or one longer text, to a batch.
 
-    An empty batch is passed on as it is.  Memory is released between batches.
+    An empty batch is passed on as it is.  Memory is released after the last one.
     """
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy().astype(np.int64))
@@ -33,10 +33,10 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: int | str, size: int
             before = ends[at - 1] if at else 0
             to = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(at, to - at)
-            release_memory()
             if not batch.num_rows:
                 break
             at = to
+    release_memory()
 
 
 def groups_of(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
