@@ -11,7 +11,7 @@ import pytest
 from brute import decode, factor_groups, file_records, header_map, outcomes, people_rows, running_products
 
 from tributary.plans import files, numbers, people, records
-from tributary.sinks.text import read_ordered_text
+from tributary.sinks.text import current_text, read_ordered_text
 
 
 def _table(folder, name):
@@ -130,7 +130,7 @@ def test_people_text_per_folder(spark, tables, scratch):
     assert {tuple(r) for r in rows} == {(f, i + 1, line) for f, ls in per.items() for i, line in enumerate(ls)}
     # One text folder per landing folder, lines in order, each ending in LF.
     written = {}
-    for sub in glob.glob(os.path.join(out, "folder=*")):
+    for sub in glob.glob(os.path.join(current_text(spark, out), "folder=*")):
         written[sub] = read_ordered_text(sub)
     assert sorted(written.values()) == sorted("".join(x + "\n" for x in ls) for ls in per.values())
 
@@ -200,7 +200,7 @@ def test_range_factorials_text(spark, tables, scratch):
     out = os.path.join(scratch, "facts")
     assert {tuple(r) for r in numbers.factorials_to_file(spark, folder, output_path=out).collect()} == exp
     lines = "".join(p + "\n" for _, _, p in sorted(exp))
-    assert read_ordered_text(out) == lines
+    assert read_ordered_text(current_text(spark, out)) == lines
     prods = {r.range_id: (r.n_factors, r.product) for r in numbers.range_products(spark, folder).collect()}
     assert prods == {k: (len(v), str(math.prod(v))) for k, v in groups.items()}
 
@@ -210,8 +210,9 @@ def test_write_lines_text(spark, tables, scratch):
     out = os.path.join(scratch, "lines")
     rows = sorted(records.write_lines(spark, folder, output_path=out).collect())
     assert [r.line_no for r in rows] == list(range(1, len(rows) + 1))
-    assert read_ordered_text(out) == "".join(r.line + "\n" for r in rows)
-    assert glob.glob(os.path.join(out, "part-*"))
+    text = current_text(spark, out)
+    assert read_ordered_text(text) == "".join(r.line + "\n" for r in rows)
+    assert glob.glob(os.path.join(text, "part-*"))
 
 
 def test_quarantine_side_and_rejected_files(spark, tables):
@@ -255,13 +256,13 @@ def test_merged_sources_keep_every_record(spark, tables):
     assert _bag(records.merge_sources(spark, folder).collect()) == +exp
 
 
-def test_text_output_never_replaces_an_existing_folder(spark, tables, scratch):
+def test_a_second_run_replaces_the_lines(spark, tables, scratch):
     folder, _, _ = tables
-    out = os.path.join(scratch, "lines")
-    records.write_lines(spark, folder, output_path=out)
-    with pytest.raises(Exception):
-        records.write_lines(spark, folder, output_path=out)
-    assert glob.glob(os.path.join(out, "part-*"))
+    texts = []
+    for _ in range(2):
+        records.write_lines(spark, folder, output_path=scratch)
+        texts.append(current_text(spark, scratch))
+    assert texts[0] != texts[1] and read_ordered_text(texts[0]) == read_ordered_text(texts[1])
 
 
 def _brute_latency(folder):

@@ -28,7 +28,7 @@ from tributary.operators.people import (
     valid_people,
 )
 from tributary.session import work_dir
-from tributary.sinks.text import write_ordered_text
+from tributary.sinks.text import replace_ordered_text
 from tributary.sources.files import read_directory
 from tributary.sources.tables import read_if_present, read_table, spread_scan
 
@@ -379,8 +379,9 @@ def csv_people_to_text(spark: SparkSession, tables_dir: str, output_path: str |
 
     Lines are ordered by landed_at, file_id, record_no within a folder.
     One text folder per landing folder is written, with the lines in
-    ``line_no`` order, under a fresh folder (``output_path``, which must not
-    exist yet, or a new one under the checkpoint folder).
+    ``line_no`` order.  Together they replace the text of an earlier run at
+    ``output_path`` (a new folder under the checkpoint folder, if not given);
+    ``sinks.current_text`` tells where they are.
     """
     outcomes = people_outcomes(landed_files(spark, tables_dir))
     valid = outcomes.where(F.col("error").isNull()).select(
@@ -397,7 +398,7 @@ def csv_people_to_text(spark: SparkSession, tables_dir: str, output_path: str |
     out = output_path or work_dir(spark, "csv_people_to_text")
     # Numbered lines still in their ordered chunks are written without a
     # second range shuffle.
-    write_ordered_text(lines, ["folder", "line_no"], "line", out, by_folder="folder", in_order=in_chunks)
+    replace_ordered_text(lines, ["folder", "line_no"], "line", out, by_folder="folder", in_order=in_chunks)
     return lines
 
 

@@ -20,7 +20,7 @@ from tributary.operators.people import decode_records as decode_records_op
 from tributary.operators.people import split_raw_people
 from tributary.session import work_dir
 from tributary.sinks.callbacks import ParquetRecorder, deliver
-from tributary.sinks.text import write_ordered_text
+from tributary.sinks.text import replace_ordered_text
 from tributary.sources.tables import read_table, spread_scan
 
 
@@ -89,17 +89,17 @@ def format_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_lines(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Valid people lines ordered by person_id, as one ordered text folder.
 
-    Each run writes a fresh folder (``output_path``, which must not exist
-    yet, or a new one under the checkpoint folder), so earlier output is
-    replaced without deleting anything.  Part files in name order hold the
-    lines in order, each ending in LF.  Returns ``line_no, line``.
+    The text replaces that of an earlier run at ``output_path`` (a new folder
+    under the checkpoint folder, if not given); ``sinks.current_text`` tells where
+    it is.  Part files in name order hold the lines in order, each ending in LF.
+    Returns ``line_no, line``.
     """
     lines = format_lines(spark, tables_dir)
     numbered, in_chunks = ordinal_in_chunks(lines, ["person_id", "line"], name="line_no")
     numbered = numbered.select("line_no", "line")
     out = output_path or work_dir(spark, "write_lines")
     # Lines still in their ordered chunks are written without another shuffle.
-    write_ordered_text(numbered, ["line_no"], "line", out, in_order=in_chunks)
+    replace_ordered_text(numbered, ["line_no"], "line", out, in_order=in_chunks)
     return numbered
 
 

@@ -5,11 +5,24 @@ partition, so task i writes the i-th slice of the order and its part file
 (``part-0000i-...``) sorts before task i+1's.  Concatenating the part files
 in name order gives the lines in order, each followed by LF, with no
 single-task global sort.
+
+``replace_ordered_text`` keeps every run in a folder of its own and lists the
+finished ones in a log.  The last one listed is the current text, so a new run
+takes the place of the earlier one for all who ask ``current_text``, while
+nothing is deleted and a run that fails changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tributary.sources.tables import read_if_present
+
+# Finished runs of a replaceable output: their order and the folders they wrote.
+RUNS_DDL = "number bigint, run string"
 
 
 def write_ordered_text(
@@ -23,9 +36,8 @@ def write_ordered_text(
 ) -> None:
     """Write column ``line`` as text into the new folder ``path``.
 
-    The folder must not exist yet: this sink never deletes earlier output.
-    A job replaces its output by writing each run to a fresh folder and
-    handing that folder on.  With ``by_folder``, one sub-folder per value of
+    The folder must not exist yet; ``replace_ordered_text`` writes over
+    earlier output.  With ``by_folder``, one sub-folder per value of
     that column is written (``<path>/<col>=<value>/``), each holding its own
     lines in order; the order columns must then start with ``by_folder``.
 
@@ -47,6 +59,34 @@ def write_ordered_text(
     writer.text(path)
 
 
+def _latest_run(spark: SparkSession, path: str):
+    log = read_if_present(spark, f"{path}/runs", RUNS_DDL)
+    # Two runs that end at once can have one number; all readers then take the same one.
+    return None if log is None else log.orderBy(F.desc("number"), F.desc("run")).first()
+
+
+def replace_ordered_text(df: DataFrame, order: list, line: str, path: str, **layout) -> str:
+    """Write ``df`` as ordered text that replaces the text kept at ``path``.
+
+    Takes the arguments of ``write_ordered_text``.  The lines go to a new folder
+    ``<path>/text/<run>``, which is returned and becomes the current one once it is
+    complete.  Folders of earlier runs stay, for readers that still use them;
+    remove them when none does.  Other files at ``path`` are left alone.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    write_ordered_text(df, order, line, f"{path}/text/{run}", **layout)
+    last = _latest_run(spark, path)
+    number = 1 if last is None else last["number"] + 1
+    spark.createDataFrame([(number, run)], RUNS_DDL).coalesce(1).write.mode("append").parquet(f"{path}/runs")
+    return f"{path}/text/{run}"
+
+
+def current_text(spark: SparkSession, path: str) -> str | None:
+    """The folder with the current text of the replaceable output at ``path``; None before the first run."""
+    last = _latest_run(spark, path)
+    return None if last is None else f"{path}/text/{last['run']}"
+
+
 def read_ordered_text(path: str) -> str:
     """The text of a folder written by ``write_ordered_text`` (part files
     concatenated in name order).  For checking small outputs."""
