@@ -37,17 +37,19 @@ def started_watches(watched: DataFrame) -> DataFrame:
     return watched.where(F.col("watch_started_at").isNotNull()).select("folder", "watch_started_at")
 
 
-def new_creations(events: DataFrame, watched: DataFrame) -> DataFrame:
-    """Creation events in a watched folder strictly after its watch started.
+def after_watch_start(events: DataFrame, watched: DataFrame) -> DataFrame:
+    """Events in a watched folder strictly after its watch started.
 
     Folder names must match exactly.  Works on batch and streaming events;
     the watched folders are a small static table and are broadcast.
     """
     starts = F.broadcast(started_watches(watched))
-    created = collect_matching(events)
-    return created.join(starts, "folder").where(F.col("observed_at") > F.col("watch_started_at")).select(
-        "folder", "path", "observed_at"
-    )
+    return events.join(starts, "folder").where(F.col("observed_at") > F.col("watch_started_at")).drop("watch_started_at")
+
+
+def new_creations(events: DataFrame, watched: DataFrame) -> DataFrame:
+    """Creation events in a watched folder strictly after its watch started."""
+    return after_watch_start(collect_matching(events), watched)
 
 
 def collect_matching_job(spark: SparkSession, tables_dir: str) -> DataFrame:
