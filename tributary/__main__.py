@@ -3,7 +3,8 @@
     python -m tributary JOB TABLES_DIR [--output PATH] [--show N] [--checkpoint-dir DIR]
 
 JOB is one of the names listed by ``python -m tributary --list``;
-``directory_people_etl`` takes a landing folder in place of TABLES_DIR.  The
+``directory_people_etl`` and ``large_csv_people`` take a folder of files in place
+of TABLES_DIR.  The
 result is written as Parquet to the new folder ``--output``, or
 its first rows are printed with ``--show``.  Jobs that cut lineage or write
 side outputs use ``spark.checkpoint.dir``; pass ``--checkpoint-dir`` when
@@ -15,7 +16,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tributary.plans import files, numbers, people, records, watch
+from tributary.plans import census, files, large, numbers, people, records, spellings, watch
 
 JOBS = {
     "csv_fields": people.csv_fields,
@@ -30,6 +31,9 @@ JOBS = {
     "declared_header_rejected_files": people.declared_header_rejected_files,
     "csv_people_incremental": people.csv_people_incremental,
     "csv_people_to_text": people.csv_people_to_text,
+    "large_csv_people": large.large_csv_people,
+    "people_census_daily": census.people_census_daily,
+    "people_spellings": spellings.people_spellings,
     "strict_folder_status": people.strict_folder_status,
     "quarantine_by_reason": people.quarantine_by_reason,
     "scan_files": files.scan_files,
