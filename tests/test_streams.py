@@ -5,6 +5,8 @@ import os
 import random
 import time
 
+import pandas as pd
+import pyarrow as pa
 from brute import late_rows as brute_late_rows
 from brute import people_rows, running_products
 from helpers import BASE, bag, landed_frame
@@ -15,7 +17,7 @@ from tributary.plans.people import read_people, read_quarantine
 from tributary.sinks.callbacks import ParquetRecorder, deliver
 from tributary.sources.files import stream_directory, stream_table
 from tributary.streaming.people import pinned_watch_starts, start_people_callback, start_people_ingest, start_watch_new_ingest
-from tributary.streaming.products import read_late, read_products, start_running_product
+from tributary.streaming.products import _step, _written_out, read_late, read_products, start_running_product
 from tributary.streaming.watch import start_watch_directory
 
 # Records made up for the test.
@@ -200,3 +202,25 @@ def test_stream_callback_equals_batch(spark, scratch):
     )
     got = recorder.read(spark).collect()
     assert bag(got) == people_rows(landed.toPandas())
+
+
+class _NoState:
+    exists = False
+
+    def update(self, values):
+        self.values = values
+
+
+def _long_series(factors):
+    n = len(factors)
+    at = pd.to_datetime(range(n), unit="s")
+    return pd.DataFrame({"series_id": 1, "seq_no": range(n), "factor": factors, "present": True, "arrived_at": at})
+
+
+def test_long_series_hand_on_factors_and_write_products_in_bounded_batches():
+    frames = list(_step((1,), iter([_long_series([10**9] * 2000)]), _NoState()))
+    assert sum(len(p) for f in frames for p in f["product"] if p is not None) < 100
+    batches = [pa.RecordBatch.from_pandas(f, preserve_index=False) for f in frames]
+    written = list(_written_out(iter(batches), batch_bytes=100_000))
+    assert len(written) > 50 and max(b.column("product").nbytes for b in written) < 130_000
+    assert [r["product"] for b in written for r in b.to_pylist()] == ["1" + "0" * (9 * i) for i in range(2001)]
