@@ -224,3 +224,13 @@ def test_long_series_hand_on_factors_and_write_products_in_bounded_batches():
     written = list(_written_out(iter(batches), batch_bytes=100_000))
     assert len(written) > 50 and max(b.column("product").nbytes for b in written) < 130_000
     assert [r["product"] for b in written for r in b.to_pylist()] == ["1" + "0" * (9 * i) for i in range(2001)]
+
+
+def test_late_rows_of_a_long_series_come_without_its_products():
+    series = _long_series([10**9] * 2000)
+    series.loc[series["seq_no"] % 100 == 50, "arrived_at"] += pd.Timedelta(days=1)
+    frames = list(_step((1,), iter([series]), _NoState()))
+    assert sum(len(p) for f in frames for p in f["product"] if p is not None) < 100
+    written = _written_out(pa.RecordBatch.from_pandas(f, preserve_index=False) for f in frames)
+    late = [r for b in written for r in b.to_pylist() if r["kind"] == "late"]
+    assert [(r["seq_no"], r["factor"], r["n"], r["product"]) for r in late] == [(i, 10**9, None, None) for i in range(50, 2000, 100)]
