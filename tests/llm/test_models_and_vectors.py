@@ -4,6 +4,7 @@ from tests_llm_data import labelled_texts
 from tributary.llm.components import connected_components
 from tributary.llm.quality import fit_quality, score_quality
 from tributary.llm.similar_vectors import similar_vectors
+from tributary.llm import toxicity
 from tributary.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
 from tributary.llm.vector_search import nearest_vectors
 
@@ -78,3 +79,13 @@ def test_classifiers_on_held_out_texts(spark):
         blank = score(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string"), fit(docs, known.limit(0))).collect()
         assert len(blank) == 2 and all(0 <= r.score <= 1 for r in blank)
     assert without_toxic(docs, fit_toxicity(docs, known)).count() < docs.count()
+
+
+def test_every_labelled_text_trains(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TEXTS_PER_PART", 50)  # so that several tasks train
+    docs, labels = labelled_texts(spark)
+    twice = docs.unionByName(docs.limit(5))
+    texts = toxicity._hashed_texts(twice, labels, "doc_id", "text")
+    assert sorted(r.id for r in texts.select("id").collect()) == sorted(r.doc_id for r in labels.select("doc_id").collect())
+    rows = score_toxicity(docs, fit_toxicity(docs, labels.where("doc_id % 4 != 2"))).join(labels, "doc_id").where("doc_id % 4 = 2").collect()
+    assert np.mean([(r.score >= 0.5) == r.toxic for r in rows]) > 0.95

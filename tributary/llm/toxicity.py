@@ -11,6 +11,7 @@ import pickle
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -18,8 +19,11 @@ from pyspark.sql import functions as F
 
 from tributary.llm.groups import small_batches
 from tributary.llm.words import hash_words, plain_texts, split_words
+from tributary.session import reliable_checkpoint
 
 ROWS, WIDTH, FILTERS, SPANS = 1 << 18, 8, 8, (1, 2, 3)
+TEXTS_PER_PART = 5000  # that are stored together; fewer texts are trained by one task
+BLOCKS = 64  # of table rows, averaged apart
 # Frequent words that tell the language of a text.
 COMMON_WORDS = {
     "en": ("the", "and", "of", "to", "that"),
@@ -50,6 +54,11 @@ class TextConvolution:
     out: np.ndarray
     out_bias: float
     thresholds: dict[str, float] = field(default_factory=lambda: {"": 0.5})
+    seen: list[np.ndarray] | None = None  # while training: sums of squared gradients
+
+    def weights(self) -> list[np.ndarray]:
+        """What all texts share: the filters and the logistic layer."""
+        return [self.out, self.bias, *self.filters]
 
     @classmethod
     def fresh(cls, seed: int) -> TextConvolution:
@@ -113,12 +122,13 @@ class TextConvolution:
         limits = np.array([self.thresholds.get(x, self.thresholds[""]) for x in self.languages(offsets, hashes)])
         return _sigmoid(self.raw_scores(offsets, hashes) - np.log(limits / (1 - limits)))
 
-    def train(self, offsets: np.ndarray, hashes: np.ndarray, labels: np.ndarray, epochs: int = 6, seed: int = 0, rate: float = 0.2) -> None:
-        """Stochastic gradient steps (Adagrad) on the logistic loss, both classes weighted alike."""
-        rng, seen = np.random.default_rng(seed), [np.full_like(x, 1e-2, dtype=np.float64) for x in (self.out, self.bias, *self.filters)]
-        table_seen = np.full(ROWS, 1e-2)
-        weight = np.where(labels == 1, 0.5 / max(1, labels.sum()), 0.5 / max(1, (1 - labels).sum())) * len(labels)
-        noise = rng.normal(0, 0.05, (1024, WIDTH)).astype(np.float32)
+    def train(self, offsets: np.ndarray, hashes: np.ndarray, labels: np.ndarray, balance: np.ndarray, seed: int = 0, rate: float = 0.2) -> None:
+        """Stochastic gradient steps (Adagrad) on the logistic loss, once over the texts; ``balance`` weighs the classes."""
+        if self.seen is None:
+            self.seen = [*(np.full_like(x, 1e-2, dtype=np.float64) for x in self.weights()), np.full(ROWS, 1e-2)]
+        rng, seen, table_seen = np.random.default_rng(seed), self.seen[:-1], self.seen[-1]
+        weight = balance[labels]
+        noise = np.random.default_rng(0).normal(0, 0.05, (1024, WIDTH)).astype(np.float32)
         fresh = self.table[(p := np.unique(np.concatenate(self._places(hashes))))].any(axis=1)
         self.table[p[~fresh]] = noise[p[~fresh] % 1024]
 
@@ -126,47 +136,48 @@ class TextConvolution:
             total += grad**2
             value -= rate * grad / np.sqrt(total)
 
-        for _ in range(epochs):
-            for docs in np.array_split(rng.permutation(len(labels)), -(-len(labels) // 32)):
-                o = np.concatenate([[0], np.cumsum(np.diff(offsets)[docs])])
-                h = np.concatenate([hashes[offsets[d] : offsets[d + 1]] for d in docs])
-                best, where = self.features(o, h)
-                error = (_sigmoid(best @ self.out + self.out_bias) - labels[docs]) * weight[docs] / len(docs)
-                back = error[:, None] * self.out  # of each response
-                filters = [f.copy() for f in self.filters]
-                one, two = self._places(h)
-                step(self.out, seen[0], error @ best + 1e-4 * self.out)
-                step(self.bias, seen[1], np.where(where >= 0, back, 0).sum(0))
-                self.out_bias -= rate * error.sum()
-                touched, grads = [], []
-                for i, k in enumerate(SPANS):
-                    d, f = np.nonzero(where[:, i * FILTERS : (i + 1) * FILTERS] >= 0)
-                    at, g = where[d, i * FILTERS + f], back[d, i * FILTERS + f]
-                    total = np.zeros_like(self.filters[i])
-                    for j in range(k):
-                        word = self.table[one[at + j]] + self.table[two[at + j]]
-                        np.add.at(total[j].T, f, g[:, None] * word)
-                        for places in (one, two):
-                            touched.append(places[at + j])
-                            grads.append(g[:, None] * filters[i][j].T[f])
-                    step(self.filters[i], seen[2 + i], total)
-                if touched and len(rows := np.concatenate(touched)):
-                    rows, index = np.unique(rows, return_inverse=True)
-                    total = np.zeros((len(rows), WIDTH))
-                    np.add.at(total, index, np.concatenate(grads))
-                    table_seen[rows] += (total**2).sum(1)
-                    self.table[rows] -= (rate * total / np.sqrt(table_seen[rows])[:, None]).astype(np.float32)
-
-    def calibrate(self, offsets: np.ndarray, hashes: np.ndarray, labels: np.ndarray, least: int = 50) -> None:
-        """Set each language's threshold to the middle of the range with the fewest errors; too few texts share one."""
-        raw, languages = self.raw_scores(offsets, hashes), self.languages(offsets, hashes)
+        for docs in np.array_split(rng.permutation(len(labels)), -(-len(labels) // 32)):
+            o = np.concatenate([[0], np.cumsum(np.diff(offsets)[docs])])
+            h = np.concatenate([hashes[offsets[d] : offsets[d + 1]] for d in docs])
+            best, where = self.features(o, h)
+            error = (_sigmoid(best @ self.out + self.out_bias) - labels[docs]) * weight[docs] / len(docs)
+            back = error[:, None] * self.out  # of each response
+            filters = [f.copy() for f in self.filters]
+            one, two = self._places(h)
+            step(self.out, seen[0], error @ best + 1e-4 * self.out)
+            step(self.bias, seen[1], np.where(where >= 0, back, 0).sum(0))
+            self.out_bias -= rate * error.sum()
+            touched, grads = [], []
+            for i, k in enumerate(SPANS):
+                d, f = np.nonzero(where[:, i * FILTERS : (i + 1) * FILTERS] >= 0)
+                at, g = where[d, i * FILTERS + f], back[d, i * FILTERS + f]
+                total = np.zeros_like(self.filters[i])
+                for j in range(k):
+                    word = self.table[one[at + j]] + self.table[two[at + j]]
+                    np.add.at(total[j].T, f, g[:, None] * word)
+                    for places in (one, two):
+                        touched.append(places[at + j])
+                        grads.append(g[:, None] * filters[i][j].T[f])
+                step(self.filters[i], seen[2 + i], total)
+            if touched and len(rows := np.concatenate(touched)):
+                rows, index = np.unique(rows, return_inverse=True)
+                total = np.zeros((len(rows), WIDTH))
+                np.add.at(total, index, np.concatenate(grads))
+                table_seen[rows] += (total**2).sum(1)
+                self.table[rows] -= (rate * total / np.sqrt(table_seen[rows])[:, None]).astype(np.float32)
+
+    def calibrate(self, counts: pd.DataFrame, least: int = 50) -> None:
+        """Set each language's threshold to the middle of the range with the fewest errors; too few texts share one.
+
+        ``counts`` tells how many texts of each ``language`` and ``label`` have the sum ``raw``.
+        """
         for name in ["", *COMMON_WORDS]:
-            own = (languages == name) if name else np.ones(len(raw), bool)
-            if not name or (own.sum() >= least and 0 < labels[own].sum() < own.sum()):
-                x, order = np.sort(raw[own]), np.argsort(raw[own])
-                y = labels[own][order]
-                errors = np.concatenate([[0], np.cumsum(y)]) + np.concatenate([np.cumsum((1 - y)[::-1])[::-1], [0]])
-                cuts = np.concatenate([[x[0] - 1], (x[1:] + x[:-1]) / 2, [x[-1] + 1]]) if len(x) else np.zeros(1)
+            own = counts[counts["language"] == name] if name else counts
+            by_raw = own.pivot_table(index="raw", columns="label", values="n", aggfunc="sum", fill_value=0).reindex(columns=[0, 1], fill_value=0)
+            x, clean, toxic = by_raw.index.to_numpy(float), by_raw[0].to_numpy(), by_raw[1].to_numpy()
+            if len(x) and (not name or (own["n"].sum() >= least and clean.any() and toxic.any())):
+                errors = np.append(0, np.cumsum(toxic)) + np.append(np.cumsum(clean[::-1])[::-1], 0)
+                cuts = np.concatenate([[x[0] - 1], (x[1:] + x[:-1]) / 2, [x[-1] + 1]])
                 good = cuts[errors == errors.min()]
                 self.thresholds[name] = float(_sigmoid(np.clip((good[0] + good[-1]) / 2, -6, 6)))
 
@@ -179,38 +190,107 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     return docs.withColumnRenamed(id_col, "id").join(F.broadcast(some[0].unionByName(some[1])), "id").dropDuplicates(["id"])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000, id_col: str = "doc_id", text_col: str = "text") -> TextConvolution:
-    """Train on at most ``per_class`` labelled texts of each class.
-
-    ``labels`` holds ids and ``toxic`` (0 or 1; other values are left out).  A
-    fifth of the texts set the thresholds and the rest the weights.  Without any
-    label the model scores every text alike.  Texts are hashed where they lie,
-    and one task trains; only the model, of a fixed size, comes to the driver.
-    """
-    sample = labelled_sample(docs.select(id_col, text_col), labels, "toxic", per_class, id_col)
+def _hashed_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every labelled text once, as ``id, place, label, words``: stored, in an order that a hash of the id gives."""
+    known = labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("label")).where("id is not null and label in (0, 1)")
+    known = known.groupBy("id").agg(F.max("label").alias("label"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known, "id")
 
     def hashed(batches):
-        for batch in small_batches(batches, 2):
-            offsets, hashes = word_places(batch.column(2))
+        for batch in small_batches(batches, 3):
+            offsets, hashes = word_places(batch.column(3))
             words = [hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(words, pa.binary())], names=["place", "label", "words"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(words, pa.binary())], names=["id", "place", "label", "words"])
 
-    def train(batches):
-        labels, texts = [], []
+    def once(batches):
+        last = None
         for batch in batches:
-            labels += batch.column(1).to_pylist()
-            texts += [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(2)]
-        model, y = TextConvolution.fresh(seed=7), np.array(labels, np.int64)
-        fifth = np.arange(len(y)) % 5 == 0
-        for part, learn in ((~fifth, model.train), (fifth, model.calibrate)):
-            own = [texts[i] for i in np.flatnonzero(part)]
-            if own:
-                learn(np.cumsum([0, *map(len, own)]), np.concatenate(own), y[part])
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(vars(model))], pa.binary())], names=["model"])
-
-    words = sample.select(F.xxhash64("id").alias("place"), "label", text_col).mapInArrow(hashed, "place long, label int, words binary")
-    trained = words.repartition(1).sortWithinPartitions("place").mapInArrow(train, "model binary").collect()
-    return TextConvolution(**pickle.loads(trained[0]["model"])) if trained else TextConvolution.fresh(seed=7)
+            ids = batch.column(0).to_pylist()
+            yield batch.filter(pa.array([x != y for x, y in zip(ids, [last, *ids])], pa.bool_()))
+            last = ids[-1] if ids else last
+
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, place long, label int, words binary"
+    words = texts.select("id", F.xxhash64("id").alias("place"), "label", "text").mapInArrow(hashed, schema)
+    parts = max(1, known.count() // TEXTS_PER_PART)
+    return reliable_checkpoint(words.repartition(parts, "place").sortWithinPartitions("place", "id", "words").mapInArrow(once, schema))
+
+
+def _batches_of_texts(batches):
+    """``(offsets, hashes, labels)`` of some megabytes of texts at a time."""
+    for batch in small_batches(batches, "words"):
+        if batch.num_rows:
+            texts = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("words")]
+            yield np.cumsum([0, *map(len, texts)]), np.concatenate(texts), batch.column("label").to_numpy().astype(np.int64)
+
+
+def _train_once(texts: DataFrame, model: TextConvolution, tasks: int, balance: np.ndarray, seed: int) -> None:
+    """Train ``model`` once over all texts: each task trains a copy on its own, and the copies are averaged.
+
+    Filters count by the task's texts, and each row of the table by its gradients there,
+    so that a word which few tasks have is learned as fast as others.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast(model)  # of a fixed size
+
+    def train(batches):
+        own, n = pickle.loads(pickle.dumps(sent.value)), 0
+        before = own.seen[-1].copy() if own.seen else np.full(ROWS, 1e-2)
+        for offsets, hashes, labels in _batches_of_texts(batches):
+            own.train(offsets, hashes, labels, balance, seed)
+            n += len(labels)
+        if n:
+            gained = own.seen[-1] - before
+            shared = np.concatenate([np.ravel(x) for x in (*own.weights(), [own.out_bias], *own.seen[:-1])])
+            rows = np.column_stack([own.table * gained[:, None], gained]).astype(np.float32)
+            values = [np.append(shared * n, n).astype(np.float64).tobytes(), *(x.astype(np.float64).tobytes() for x in np.split(rows, BLOCKS))]
+            yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS + 1), pa.int32()), pa.array(values, pa.binary())], names=["block", "total"])
+
+    def add(frame: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(x) for x in frame["total"])
+        return pd.DataFrame({"block": frame["block"][:1], "total": [total.tobytes()]})
+
+    copies = texts.coalesce(tasks).mapInArrow(train, "block int, total binary")
+    added = copies if tasks == 1 else copies.groupBy("block").applyInPandas(add, "block int, total binary")
+    totals = {r["block"]: np.frombuffer(r["total"]) for r in added.collect()}
+    if totals:
+        shared = totals[0][:-1] / totals[0][-1]
+        shapes = [x.shape for x in model.weights()]
+        parts = np.split(shared, np.cumsum([*(int(np.prod(x)) for x in shapes), 1, *(int(np.prod(x)) for x in shapes)])[:-1])
+        (model.out, model.bias, *model.filters), model.out_bias = [x.reshape(y) for x, y in zip(parts, shapes)], float(parts[len(shapes)][0])
+        rows = np.concatenate([totals[i + 1].reshape(-1, WIDTH + 1) for i in range(BLOCKS)])
+        hit = rows[:, -1] > 0
+        model.table[hit] = rows[hit, :-1] / rows[hit, -1:]
+        table_seen = (model.seen[-1] if model.seen else np.full(ROWS, 1e-2)) + rows[:, -1]
+        model.seen = [*(x.reshape(y) for x, y in zip(parts[len(shapes) + 1 :], shapes)), table_seen]
+    sent.unpersist()
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rounds: int = 6, id_col: str = "doc_id", text_col: str = "text") -> TextConvolution:
+    """Train on all labelled texts, ``rounds`` times over.
+
+    ``labels`` holds ids and ``toxic`` (0 or 1; other values are left out).  A
+    fifth of the texts set the thresholds and the rest the weights.  Without any
+    label the model scores every text alike.  Texts are hashed where they lie and
+    stored under the checkpoint folder.  All cores train at once, each on its share
+    of the texts; only models and counts, of a fixed size, come to the driver.
+    """
+    texts, model = _hashed_texts(docs, labels, id_col, text_col), TextConvolution.fresh(seed=7)
+    fifth = F.pmod("place", F.lit(5)) == 0
+    sizes = {r["label"]: r["count"] for r in texts.where(~fifth).groupBy("label").count().collect()}
+    balance = sum(sizes.values()) * 0.5 / np.array([max(1, sizes.get(y, 0)) for y in (0, 1)])
+    tasks = max(1, min(docs.sparkSession.sparkContext.defaultParallelism, sum(sizes.values()) // TEXTS_PER_PART))
+    for i in range(rounds if sizes else 0):
+        _train_once(texts.where(~fifth), model, tasks, balance, seed=i)
+    model.seen = None
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def sums(batches):
+        for offsets, hashes, labels in _batches_of_texts(batches):
+            raw = np.round(np.clip(sent.value.raw_scores(offsets, hashes), -30, 30), 3)
+            yield pa.RecordBatch.from_arrays([pa.array(sent.value.languages(offsets, hashes)), pa.array(raw), pa.array(labels)], names=["language", "raw", "label"])
+
+    scored = texts.where(fifth).mapInArrow(sums, "language string, raw double, label long")
+    model.calibrate(scored.groupBy("language", "raw", "label").agg(F.count("*").alias("n")).toPandas())
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: TextConvolution, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
