@@ -234,3 +234,25 @@ def test_late_rows_of_a_long_series_come_without_its_products():
     written = _written_out(pa.RecordBatch.from_pandas(f, preserve_index=False) for f in frames)
     late = [r for b in written for r in b.to_pylist() if r["kind"] == "late"]
     assert [(r["seq_no"], r["factor"], r["n"], r["product"]) for r in late] == [(i, 10**9, None, None) for i in range(50, 2000, 100)]
+
+
+def test_product_that_stays_is_written_once(spark, scratch):
+    rows = [(1, i, f, BASE) for i, f in enumerate([2, 1, 1, 1, 3], 1)]
+    factors = spark.createDataFrame(rows, "series_id long, seq_no long, factor long, arrived_at timestamp")
+    out = run_waves(spark, [factors], factors.schema, start_running_product, scratch)
+    assert spark.read.parquet(out).where("kind = 'product'").count() == 3
+    got = {(r.n, r.product) for r in read_products(spark, out).collect()}
+    assert got == {(0, "1"), (1, "2"), (2, "2"), (3, "2"), (4, "2"), (5, "6")}
+
+
+def test_directory_stream_takes_some_files_at_a_time(spark, scratch, monkeypatch):
+    monkeypatch.setattr("tributary.sources.files.FILES_PER_TRIGGER", 2)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for i in range(5):
+        with open(f"{landing}/{i}.csv", "wb") as f:
+            f.write(CONTENTS[0])
+    query = start_people_ingest(stream_directory(spark, landing), f"{scratch}/out", f"{scratch}/ckpt")
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 3
+    assert read_people(spark, f"{scratch}/out").count() == 15
