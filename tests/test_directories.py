@@ -90,3 +90,15 @@ def test_new_files_only_stream_keeps_its_start_listing(spark, scratch):
     write(folder, "old_mtime.csv", b"name,age\nIvo Castell,45\n", age_days=30)
     assert run() == ["Ivo", "Lena"]
     assert run() == ["Ivo", "Lena"]  # restart with no change
+
+
+def test_small_files_are_read_in_few_tasks(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    n = 64 * spark.sparkContext.defaultParallelism
+    for i in range(n):
+        with open(f"{landing}/{i}.csv", "wb") as f:
+            f.write(b"name,age\nMara Quill,34\n")  # made up for the test
+    assert directory_people_etl(spark, landing, out).count() == n
+    written = [x for x in os.listdir(f"{out}/outcome=valid") if x.endswith(".parquet")]
+    assert len(written) <= spark.sparkContext.defaultParallelism + 1

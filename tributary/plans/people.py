@@ -27,7 +27,7 @@ from tributary.operators.people import (
     people_outcomes,
     valid_people,
 )
-from tributary.session import work_dir
+from tributary.session import SMALL_FILES, UNSORTED_WRITES, preferred_settings, work_dir
 from tributary.sinks.text import replace_ordered_text
 from tributary.sources.files import read_directory
 from tributary.sources.tables import read_if_present, read_table, spread_scan
@@ -113,7 +113,8 @@ def outcome_rows(outcomes: DataFrame, extra: tuple = ()) -> DataFrame:
 
 def write_outcomes(outcomes: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write people and quarantine tables under ``path`` in one job."""
-    outcome_rows(outcomes).write.mode(mode).partitionBy(OUTCOME).parquet(path)
+    with preferred_settings(outcomes.sparkSession, UNSORTED_WRITES):
+        outcome_rows(outcomes).write.mode(mode).partitionBy(OUTCOME).parquet(path)
 
 
 # Schema of the table write_outcomes (and the ingest streams) write.
@@ -208,7 +209,8 @@ def directory_people_etl(
     """
     landed = spread_scan(read_directory(spark, landing_dir, glob=glob, recursive=True))
     out = output_path or work_dir(spark, "directory_people_etl")
-    write_outcomes(people_outcomes(landed), out)
+    with preferred_settings(spark, SMALL_FILES):
+        write_outcomes(people_outcomes(landed), out)
     return read_people(spark, out)
 
 
