@@ -138,3 +138,13 @@ def test_map_records_chains_column_and_pandas_steps(spark):
 
     with pytest.raises(Exception):
         map_records(df, pandas_step(drop_one, "person_id bigint, name string, age int")).collect()
+
+
+def test_outcomes_are_written_without_a_sort(spark, scratch):
+    landed = landed_frame(spark, [b"name,age\nMara Quill,34\nMara,1\n"])  # made up for the test
+    write_outcomes(people_outcomes(landed), f"{scratch}/out")
+    assert read_people(spark, f"{scratch}/out").count() == read_quarantine(spark, f"{scratch}/out").count() == 1
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    written = [p for p in plans if f"{scratch}/out" in p and "InsertIntoHadoopFsRelationCommand" in p]
+    assert written and "Sort" not in written[-1]
