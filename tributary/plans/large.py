@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators.people import decode_fields, split_people
 from tributary.plans.people import OUTCOME
-from tributary.session import work_dir
+from tributary.session import UNSORTED_WRITES, preferred_settings, work_dir
 from tributary.sources.large import large_csv_data_records
 
 
@@ -24,9 +24,11 @@ def large_csv_people(spark: SparkSession, path: str, keep: tuple = (), output_pa
     people = split_people(decode_fields(large_csv_data_records(spark, path, keep)))
     bad = F.col("error").isNotNull()
     columns = [*keep, "path", "record_no", "first_name", "last_name", "age"]
-    people.select(
+    rows = people.select(
         *columns, "error", F.when(bad, F.col("fields")).alias("fields"), F.when(bad, "quarantine").otherwise("valid").alias(OUTCOME)
-    ).write.mode("errorifexists").partitionBy(OUTCOME).parquet(out)
+    )
+    with preferred_settings(spark, UNSORTED_WRITES):
+        rows.write.mode("errorifexists").partitionBy(OUTCOME).parquet(out)
     kept = "".join(f"`{c}` string, " for c in keep)
     schema = f"{kept}path string, record_no bigint, first_name string, last_name string, age int, {OUTCOME} string"
     return spark.read.schema(schema).parquet(out).where(F.col(OUTCOME) == "valid").drop(OUTCOME)

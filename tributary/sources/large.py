@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.csv import first_record, split_fields
-from tributary.session import BROADCAST_LIMIT_BYTES, reliable_checkpoint, work_dir
+from tributary.session import BROADCAST_LIMIT_BYTES, UNSORTED_WRITES, preferred_settings, reliable_checkpoint, work_dir
 
 # A field that leaves no quote open, up to its comma or the end of the line.
 _CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+)'
@@ -179,7 +179,8 @@ def large_csv_records(spark: SparkSession, path: str, keep: tuple = ()) -> DataF
     kept = "".join(f"`{c}` string, " for c in keep)
     schema = f"{kept}path string, start bigint, at bigint, text string, record_no bigint, ended boolean, whole boolean"
     stored = work_dir(spark, "large_csv_lines")
-    placed.mapInArrow(_number_records(keep), schema).write.partitionBy("whole").parquet(stored)
+    with preferred_settings(spark, UNSORTED_WRITES):
+        placed.mapInArrow(_number_records(keep), schema).write.partitionBy("whole").parquet(stored)
     numbered = spark.read.schema(schema).parquet(stored).withColumn(
         "text", F.concat("text", F.when(F.col("ended"), "\n").otherwise(""))
     )
