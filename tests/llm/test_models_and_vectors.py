@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests_llm_data import labelled_texts
 from tributary.llm.components import connected_components
@@ -89,3 +90,11 @@ def test_every_labelled_text_trains(spark, monkeypatch):
     assert sorted(r.id for r in texts.select("id").collect()) == sorted(r.doc_id for r in labels.select("doc_id").collect())
     rows = score_toxicity(docs, fit_toxicity(docs, labels.where("doc_id % 4 != 2"))).join(labels, "doc_id").where("doc_id % 4 = 2").collect()
     assert np.mean([(r.score >= 0.5) == r.toxic for r in rows]) > 0.95
+
+
+def test_training_takes_little_room(spark):
+    docs, labels = labelled_texts(spark)
+    some = labels.where("doc_id % 3 = 0").withColumn("doc_id", F.col("doc_id").cast("int"))  # another type than the documents have
+    stored = toxicity._hashed_texts(docs, some, "doc_id", "text").join(docs.withColumnRenamed("doc_id", "id"), "id")
+    got = stored.selectExpr("count(*) n", "sum(length(words)) room", "sum(size(split(text, ' '))) words").first()
+    assert got.n == 200 and got.room < 6 * got.words

@@ -21,9 +21,12 @@ from tributary.llm.groups import small_batches
 from tributary.llm.words import hash_words, plain_texts, split_words
 from tributary.session import reliable_checkpoint
 
-ROWS, WIDTH, FILTERS, SPANS = 1 << 18, 8, 8, (1, 2, 3)
+PLACE_BITS, WIDTH, FILTERS, SPANS = 18, 8, 8, (1, 2, 3)
+ROWS = 1 << PLACE_BITS
+PLACE_BYTES = 5  # that hold both places of a word
 TEXTS_PER_PART = 5000  # that are stored together; fewer texts are trained by one task
 BLOCKS = 64  # of table rows, averaged apart
+ID_BITS = 1 << 25  # that mark labelled ids by their hashes
 # Frequent words that tell the language of a text.
 COMMON_WORDS = {
     "en": ("the", "and", "of", "to", "that"),
@@ -37,11 +40,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def places_of(words: pa.DictionaryArray) -> np.ndarray:
+    """Both places of every word in the embedding table, as one number."""
+    hashes, last = hash_words(words), np.uint64(ROWS - 1)
+    return hashes & last | (hashes >> np.uint64(24) & last) << np.uint64(PLACE_BITS)
+
+
 def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """``(offsets, hashes)`` of the words of each text in lower case, without marks around them."""
+    """``(offsets, places)`` of the words of each text in lower case, without marks around them."""
     plain = pc.replace_substring_regex(pc.utf8_lower(plain_texts(texts)), r"[^\pL\t-\r ']+", " ")
     offsets, words = split_words(plain)
-    return offsets, hash_words(words)
+    return offsets, places_of(words)
 
 
 @dataclass
@@ -67,15 +76,14 @@ class TextConvolution:
         n = FILTERS * len(SPANS)
         return cls(np.zeros((ROWS, WIDTH), np.float32), filters, np.zeros(n), np.abs(rng.normal(0, 0.5, n)), -1.0)
 
-    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        last = np.uint64(ROWS - 1)
-        return (hashes & last).astype(np.int64), (hashes >> np.uint64(24) & last).astype(np.int64)
+    def _rows(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (places & np.uint64(ROWS - 1)).astype(np.int64), (places >> np.uint64(PLACE_BITS)).astype(np.int64)
 
-    def features(self, offsets: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def features(self, offsets: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The largest response of each filter in each text and the word where it starts (-1: none above 0)."""
         n = len(offsets) - 1
         best, where = np.zeros((n, FILTERS * len(SPANS)), np.float32), np.full((n, FILTERS * len(SPANS)), -1)
-        one, two = self._places(hashes)
+        one, two = self._rows(places)
         words = self.table[one] + self.table[two]
         for i, k in enumerate(SPANS):
             some = np.flatnonzero(np.diff(offsets) >= k)
@@ -98,38 +106,38 @@ class TextConvolution:
             where[some, cols] = np.where(top > 0, at, -1)
         return best, where
 
-    def raw_scores(self, offsets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    def raw_scores(self, offsets: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The logistic layer's sum for each text, some hundred texts at a time."""
         out, at = [np.zeros(0)], 0
         while at < len(offsets) - 1:
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + 50_000, "right")) - 1)
-            best, _ = self.features(offsets[at : to + 1] - offsets[at], hashes[offsets[at] : offsets[to]])
+            best, _ = self.features(offsets[at : to + 1] - offsets[at], places[offsets[at] : offsets[to]])
             out.append(best @ self.out + self.out_bias)
             at = to
         return np.concatenate(out)
 
-    def languages(self, offsets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    def languages(self, offsets: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The language whose frequent words each text has most of, or ``""``."""
         counts = [np.zeros(len(offsets) - 1)]
         for words in COMMON_WORDS.values():
-            known = hash_words(pa.array(words).dictionary_encode())
-            counts.append(np.diff(np.concatenate([[0], np.cumsum(np.isin(hashes, known))])[offsets]))
+            known = places_of(pa.array(words).dictionary_encode())
+            counts.append(np.diff(np.concatenate([[0], np.cumsum(np.isin(places, known))])[offsets]))
         return np.array(["", *COMMON_WORDS])[np.argmax(counts, axis=0)]
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Scores from 0 to 1; 0.5 stands for the threshold of the text's own language."""
-        offsets, hashes = word_places(texts)
-        limits = np.array([self.thresholds.get(x, self.thresholds[""]) for x in self.languages(offsets, hashes)])
-        return _sigmoid(self.raw_scores(offsets, hashes) - np.log(limits / (1 - limits)))
+        offsets, places = word_places(texts)
+        limits = np.array([self.thresholds.get(x, self.thresholds[""]) for x in self.languages(offsets, places)])
+        return _sigmoid(self.raw_scores(offsets, places) - np.log(limits / (1 - limits)))
 
-    def train(self, offsets: np.ndarray, hashes: np.ndarray, labels: np.ndarray, balance: np.ndarray, seed: int = 0, rate: float = 0.2) -> None:
+    def train(self, offsets: np.ndarray, places: np.ndarray, labels: np.ndarray, balance: np.ndarray, seed: int = 0, rate: float = 0.2) -> None:
         """Stochastic gradient steps (Adagrad) on the logistic loss, once over the texts; ``balance`` weighs the classes."""
         if self.seen is None:
             self.seen = [*(np.full_like(x, 1e-2, dtype=np.float64) for x in self.weights()), np.full(ROWS, 1e-2)]
         rng, seen, table_seen = np.random.default_rng(seed), self.seen[:-1], self.seen[-1]
         weight = balance[labels]
         noise = np.random.default_rng(0).normal(0, 0.05, (1024, WIDTH)).astype(np.float32)
-        fresh = self.table[(p := np.unique(np.concatenate(self._places(hashes))))].any(axis=1)
+        fresh = self.table[(p := np.unique(np.concatenate(self._rows(places))))].any(axis=1)
         self.table[p[~fresh]] = noise[p[~fresh] % 1024]
 
         def step(value, total, grad):
@@ -138,12 +146,12 @@ class TextConvolution:
 
         for docs in np.array_split(rng.permutation(len(labels)), -(-len(labels) // 32)):
             o = np.concatenate([[0], np.cumsum(np.diff(offsets)[docs])])
-            h = np.concatenate([hashes[offsets[d] : offsets[d + 1]] for d in docs])
+            h = np.concatenate([places[offsets[d] : offsets[d + 1]] for d in docs])
             best, where = self.features(o, h)
             error = (_sigmoid(best @ self.out + self.out_bias) - labels[docs]) * weight[docs] / len(docs)
             back = error[:, None] * self.out  # of each response
             filters = [f.copy() for f in self.filters]
-            one, two = self._places(h)
+            one, two = self._rows(h)
             step(self.out, seen[0], error @ best + 1e-4 * self.out)
             step(self.bias, seen[1], np.where(where >= 0, back, 0).sum(0))
             self.out_bias -= rate * error.sum()
@@ -155,8 +163,8 @@ class TextConvolution:
                 for j in range(k):
                     word = self.table[one[at + j]] + self.table[two[at + j]]
                     np.add.at(total[j].T, f, g[:, None] * word)
-                    for places in (one, two):
-                        touched.append(places[at + j])
+                    for rows in (one, two):
+                        touched.append(rows[at + j])
                         grads.append(g[:, None] * filters[i][j].T[f])
                 step(self.filters[i], seen[2 + i], total)
             if touched and len(rows := np.concatenate(touched)):
@@ -190,17 +198,38 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     return docs.withColumnRenamed(id_col, "id").join(F.broadcast(some[0].unionByName(some[1])), "id").dropDuplicates(["id"])
 
 
+def _labelled_ids(known: DataFrame) -> np.ndarray:
+    """A table of bits, of a fixed size, where the hash of every labelled id marks one."""
+    bit = F.xxhash64("id").bitwiseAND(ID_BITS - 1) + 1  # Spark counts them from 1
+    marked = known.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    table = np.zeros((ID_BITS >> 15, 1 << 12), np.uint8)
+    for row in marked.collect():
+        table[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
+
+
 def _hashed_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every labelled text once, as ``id, place, label, words``: stored, in an order that a hash of the id gives."""
-    known = labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("label")).where("id is not null and label in (0, 1)")
+    """Every labelled text once, as ``id, place, label, words``: stored, in an order that a hash of the id gives.
+
+    Texts are hashed where they lie.  Only those whose ids may have a label are moved, once, to their labels.
+    """
+    id_type = docs.schema[id_col].dataType
+    known = labels.select(F.col(id_col).try_cast(id_type).alias("id"), F.col("toxic").cast("int").alias("label")).where("id is not null and label in (0, 1)")
     known = known.groupBy("id").agg(F.max("label").alias("label"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known, "id")
+    marked = docs.sparkSession.sparkContext.broadcast(_labelled_ids(known))
 
     def hashed(batches):
-        for batch in small_batches(batches, 3):
-            offsets, hashes = word_places(batch.column(3))
-            words = [hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(words, pa.binary())], names=["id", "place", "label", "words"])
+        def some():
+            for batch in batches:
+                bit = batch.column(1).to_numpy() & (ID_BITS - 1)
+                yield batch.filter(pa.array((marked.value[bit >> 3] >> (bit & 7) & 1).astype(bool)))
+
+        for batch in small_batches(some(), 2):
+            offsets, places = word_places(batch.column(2))
+            data = places.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :PLACE_BYTES].tobytes()
+            ends = (offsets * PLACE_BYTES).astype(np.int32)
+            words = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], words], names=["id", "place", "words"])
 
     def once(batches):
         last = None
@@ -209,18 +238,24 @@ def _hashed_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str
             yield batch.filter(pa.array([x != y for x, y in zip(ids, [last, *ids])], pa.bool_()))
             last = ids[-1] if ids else last
 
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, place long, label int, words binary"
-    words = texts.select("id", F.xxhash64("id").alias("place"), "label", "text").mapInArrow(hashed, schema)
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("place"), F.col(text_col).alias("text")).where("id is not null")
+    words = texts.mapInArrow(hashed, f"id {id_type.simpleString()}, place long, words binary")
     parts = max(1, known.count() // TEXTS_PER_PART)
-    return reliable_checkpoint(words.repartition(parts, "place").sortWithinPartitions("place", "id", "words").mapInArrow(once, schema))
+    both = words.repartition(parts, "id").join(known.repartition(parts, "id"), "id").select("id", "place", "label", "words")
+    stored = reliable_checkpoint(both.sortWithinPartitions("place", "id", "words").mapInArrow(once, both.schema))
+    marked.destroy()
+    return stored
 
 
 def _batches_of_texts(batches):
-    """``(offsets, hashes, labels)`` of some megabytes of texts at a time."""
+    """``(offsets, places, labels)`` of some megabytes of texts at a time."""
     for batch in small_batches(batches, "words"):
         if batch.num_rows:
-            texts = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("words")]
-            yield np.cumsum([0, *map(len, texts)]), np.concatenate(texts), batch.column("label").to_numpy().astype(np.int64)
+            texts = [np.frombuffer(x.as_buffer(), np.uint8) for x in batch.column("words")]
+            offsets = np.cumsum([0, *map(len, texts)]) // PLACE_BYTES
+            places = np.zeros((offsets[-1], 8), np.uint8)
+            places[:, :PLACE_BYTES] = np.concatenate(texts).reshape(-1, PLACE_BYTES)
+            yield offsets, places.view("<u8").ravel(), batch.column("label").to_numpy().astype(np.int64)
 
 
 def _train_once(texts: DataFrame, model: TextConvolution, tasks: int, balance: np.ndarray, seed: int) -> None:
@@ -234,8 +269,8 @@ def _train_once(texts: DataFrame, model: TextConvolution, tasks: int, balance: n
     def train(batches):
         own, n = pickle.loads(pickle.dumps(sent.value)), 0
         before = own.seen[-1].copy() if own.seen else np.full(ROWS, 1e-2)
-        for offsets, hashes, labels in _batches_of_texts(batches):
-            own.train(offsets, hashes, labels, balance, seed)
+        for offsets, places, labels in _batches_of_texts(batches):
+            own.train(offsets, places, labels, balance, seed)
             n += len(labels)
         if n:
             gained = own.seen[-1] - before
@@ -284,9 +319,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rounds: int = 6, id_col: st
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def sums(batches):
-        for offsets, hashes, labels in _batches_of_texts(batches):
-            raw = np.round(np.clip(sent.value.raw_scores(offsets, hashes), -30, 30), 3)
-            yield pa.RecordBatch.from_arrays([pa.array(sent.value.languages(offsets, hashes)), pa.array(raw), pa.array(labels)], names=["language", "raw", "label"])
+        for offsets, places, labels in _batches_of_texts(batches):
+            raw = np.round(np.clip(sent.value.raw_scores(offsets, places), -30, 30), 3)
+            yield pa.RecordBatch.from_arrays([pa.array(sent.value.languages(offsets, places)), pa.array(raw), pa.array(labels)], names=["language", "raw", "label"])
 
     scored = texts.where(fifth).mapInArrow(sums, "language string, raw double, label long")
     model.calibrate(scored.groupBy("language", "raw", "label").agg(F.count("*").alias("n")).toPandas())
