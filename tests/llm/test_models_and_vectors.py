@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -98,3 +100,6 @@ def test_training_takes_little_room(spark):
     stored = toxicity._hashed_texts(docs, some, "doc_id", "text").join(docs.withColumnRenamed("doc_id", "id"), "id")
     got = stored.selectExpr("count(*) n", "sum(length(words)) room", "sum(size(split(text, ' '))) words").first()
     assert got.n == 200 and got.room < 6 * got.words
+    held = set(os.listdir(spark.sparkContext._temp_dir))
+    fit_toxicity(docs, labels)
+    assert set(os.listdir(spark.sparkContext._temp_dir)) <= held  # no round's model stays with Spark's driver

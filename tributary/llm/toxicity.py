@@ -276,27 +276,33 @@ def _train_once(texts: DataFrame, model: TextConvolution, tasks: int, balance: n
             gained = own.seen[-1] - before
             shared = np.concatenate([np.ravel(x) for x in (*own.weights(), [own.out_bias], *own.seen[:-1])])
             rows = np.column_stack([own.table * gained[:, None], gained]).astype(np.float32)
-            values = [np.append(shared * n, n).astype(np.float64).tobytes(), *(x.astype(np.float64).tobytes() for x in np.split(rows, BLOCKS))]
+            values = [np.append(shared * n, n).tobytes(), *(x.tobytes() for x in np.split(rows, BLOCKS))]
             yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS + 1), pa.int32()), pa.array(values, pa.binary())], names=["block", "total"])
 
-    def add(frame: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(x) for x in frame["total"])
-        return pd.DataFrame({"block": frame["block"][:1], "total": [total.tobytes()]})
+    def average(frame: pd.DataFrame) -> pd.DataFrame:
+        block = int(frame["block"].iloc[0])
+        kind = np.float32 if block else np.float64
+        total = sum(np.frombuffer(x, kind).astype(np.float64) for x in frame["total"])
+        total = total.reshape(-1, WIDTH + 1) if block else total[None]
+        count = total[:, -1]
+        mean = (total[:, :-1] / np.where(count > 0, count, 1)[:, None]).astype(kind)
+        return pd.DataFrame({"block": [block], "mean": [mean.tobytes()], "count": [count.tobytes()]})
 
     copies = texts.coalesce(tasks).mapInArrow(train, "block int, total binary")
-    added = copies if tasks == 1 else copies.groupBy("block").applyInPandas(add, "block int, total binary")
-    totals = {r["block"]: np.frombuffer(r["total"]) for r in added.collect()}
-    if totals:
-        shared = totals[0][:-1] / totals[0][-1]
-        shapes = [x.shape for x in model.weights()]
-        parts = np.split(shared, np.cumsum([*(int(np.prod(x)) for x in shapes), 1, *(int(np.prod(x)) for x in shapes)])[:-1])
-        (model.out, model.bias, *model.filters), model.out_bias = [x.reshape(y) for x, y in zip(parts, shapes)], float(parts[len(shapes)][0])
-        rows = np.concatenate([totals[i + 1].reshape(-1, WIDTH + 1) for i in range(BLOCKS)])
-        hit = rows[:, -1] > 0
-        model.table[hit] = rows[hit, :-1] / rows[hit, -1:]
-        table_seen = (model.seen[-1] if model.seen else np.full(ROWS, 1e-2)) + rows[:, -1]
-        model.seen = [*(x.reshape(y) for x, y in zip(parts[len(shapes) + 1 :], shapes)), table_seen]
-    sent.unpersist()
+    averages = copies.groupBy("block").applyInPandas(average, "block int, mean binary, count binary").collect()
+    sent.destroy()
+    if averages and not model.seen:
+        model.seen = [np.full(ROWS, 1e-2)]
+    for block, mean, count in averages:
+        if block:
+            rows, count = slice((block - 1) * ROWS // BLOCKS, block * ROWS // BLOCKS), np.frombuffer(count)
+            model.table[rows][count > 0] = np.frombuffer(mean, np.float32).reshape(-1, WIDTH)[count > 0]
+            model.seen[-1][rows] += count
+        else:
+            shapes = [x.shape for x in model.weights()]
+            parts = np.split(np.frombuffer(mean).copy(), np.cumsum([*(int(np.prod(x)) for x in shapes), 1, *(int(np.prod(x)) for x in shapes)])[:-1])
+            (model.out, model.bias, *model.filters), model.out_bias = [x.reshape(y) for x, y in zip(parts, shapes)], float(parts[len(shapes)][0])
+            model.seen = [*(x.reshape(y) for x, y in zip(parts[len(shapes) + 1 :], shapes)), model.seen[-1]]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rounds: int = 6, id_col: str = "doc_id", text_col: str = "text") -> TextConvolution:
@@ -325,6 +331,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rounds: int = 6, id_col: st
 
     scored = texts.where(fifth).mapInArrow(sums, "language string, raw double, label long")
     model.calibrate(scored.groupBy("language", "raw", "label").agg(F.count("*").alias("n")).toPandas())
+    sent.destroy()
     return model
 
 
