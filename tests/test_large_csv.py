@@ -8,6 +8,7 @@ from brute import parse_csv
 from pyspark.sql import functions as F
 
 from tributary.plans.large import large_csv_people
+from tributary.sources import large
 from tributary.sources.large import large_csv_records
 
 SIZE = "spark.sql.files.maxPartitionBytes"
@@ -58,3 +59,32 @@ def test_people_of_one_file_read_by_many_tasks(spark, scratch, range_bytes):
     assert {tuple(r) for r in got} == {("/a b", i, f"First{i}", f'La"st\n{i}', i) for i in range(1, 2001) if i % 3}
     bad = spark.read.parquet(f"{scratch}/out").where("outcome = 'quarantine'")
     assert {(r.record_no, r.error, r.fields[1]) for r in bad.collect()} == {(i, "bad_age", "x") for i in range(3, 2001, 3)}
+
+
+def test_header_that_goes_on_in_other_ranges(spark, scratch, range_bytes):
+    # Made-up people below a header of many lines, with and without blank lines before it.
+    header = 'name,"' + "more\n" * 20 + '",age\n'
+    files = {"a": header + "Ann Lee,,7\n", "b": "\n" * 90 + header + '"Bo\nb Ray",,8\n', "c": "age,name\n9,Cy Doe"}
+    _write(f"{scratch}/in", {name: text.encode() for name, text in files.items()})
+    range_bytes(24)
+    got = large_csv_people(spark, f"{scratch}/in", output_path=f"{scratch}/out").drop("path").collect()
+    assert sorted(map(tuple, got)) == [(1, "Ann", "Lee", 7), (1, "Bo\nb", "Ray", 8), (1, "Cy", "Doe", 9)]
+
+
+def test_files_are_read_once(spark, scratch, range_bytes, monkeypatch):
+    lines, seen = large._lines, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def counted(*args):
+        found = lines(*args)
+        return found.mapInArrow(count, found.schema)
+
+    monkeypatch.setattr(large, "_lines", counted)
+    _write(f"{scratch}/in", {"p.csv": b"name,age\n" + b'"Ann\nLee",7\nBo Ray,8\n' * 100})
+    range_bytes(500)
+    assert large_csv_people(spark, f"{scratch}/in", output_path=f"{scratch}/out").count() == 100
+    assert seen.value == 301
