people_spellings: bring the spellings of a name together in one shuffle

Symptom: the job shuffled 573 MB for 0.07 GB of input.
Evidence: after the names were counted, 201 MB went to the aggregation that finds a group's preferred name and 214 MB to the join that brings it back to each name, both by the same words and age.
Fix: a window over words and age gives each name its group's size and preferred name, so the names move once. Only names with other spellings are stored, not all names. Names are counted before, so a very common name is still one row; a large group spills to disk.
Effect: at 1 GB of input CPU 2169 -> 1935 s, shuffle 5.58 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.69 GB, longest task 76 -> 78 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 12218 -> 9288 s, shuffle 29.94 -> 19.54 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 4.17 GB, longest task 133 -> 133 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 2341 -> 1981 s, shuffle 5.58 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.69 GB, longest task 78 -> 80 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.plans.records import decoded_people
@@ -34,10 +34,13 @@ def spellings(people: DataFrame) -> DataFrame:
     records, or the first of these by code point.
     """
     named = people.where("name IS NOT NULL AND age IS NOT NULL").groupBy("name", "age").agg(F.count(F.lit(1)).alias("n_records"))
-    worded = reliable_checkpoint(named.mapInArrow(_with_words, "name string, age int, n_records bigint, words string").where("words <> ''"))
-    best = F.min(F.struct(-F.col("n_records"), "name"))["name"].alias("preferred")
-    groups = worded.groupBy("words", "age").agg(F.count(F.lit(1)).alias("names"), best).where("names > 1")
-    return worded.join(groups, ["words", "age"]).select("name", "age", "n_records", "preferred")
+    worded = named.mapInArrow(_with_words, "name string, age int, n_records bigint, words string").where("words <> ''")
+    # Names are counted already, so a group has one row for each spelling, however many records a name has.
+    best_first = Window.partitionBy("words", "age").orderBy(F.desc("n_records"), "name")
+    group = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    preferred, names = F.first("name").over(group).alias("preferred"), F.count(F.lit(1)).over(group).alias("names")
+    groups = worded.select("name", "age", "n_records", preferred, names)
+    return reliable_checkpoint(groups.where("names > 1").drop("names"))
 
 
 def people_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
