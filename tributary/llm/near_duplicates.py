op8_near_duplicate_documents: compare fewer signatures, and by column

Symptom: comparing signatures that share a posting list took about half of the job's CPU time, and its longest task grew faster than the input.
Evidence: on 0.51 GB this step took 135 task seconds, only 3 of them in the JVM. It compared every signature of a list with all others, also those already linked to the first, and summed 32 values a row, which is slow in NumPy.
Fix: only signatures that differ from the list's first are compared with the rest, lists of two need no second comparison, and agreements are added up coordinate by coordinate over the whole list.
Effect: at 0.6 GB of input CPU 552 -> 522 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.40 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 18210 -> 8790 s, shuffle 18.18 -> 18.18 GB, spill 0.00 -> 0.00 GB, read 14.04 -> 14.04 GB, longest task 172 -> 73 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 2487 -> 1417 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 131 -> 100 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -71,13 +71,17 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near = (marks == marks[first]).sum(1) >= MATCHES
         hit = near & (np.arange(len(nodes)) != first)
         a, b = [nodes[first[hit]]], [nodes[hit]]
-        for g in np.flatnonzero(np.add.reduceat(~near, starts[:-1])):
-            s, own = slice(starts[g], starts[g + 1]), marks[starts[g] : starts[g + 1]]
-            label = np.where(near[s], 0, np.arange(len(own)))
-            for i in range(1, len(own)):
+        # Rows that agree with the first are linked already, so only the others are compared
+        # with all rows.  In a list of two, the first comparison was the only one.
+        for g in np.flatnonzero((np.add.reduceat(~near, starts[:-1]) > 0) & (np.diff(starts) > 2)):
+            s = slice(starts[g], starts[g + 1])
+            own = np.ascontiguousarray(marks[s].T)  # by coordinate: NumPy adds long rows much faster than many short ones
+            label = np.where(near[s], 0, np.arange(own.shape[1]))
+            for i in np.flatnonzero(label):
                 if not label.any():
                     break
-                for j in np.flatnonzero(((own == own[i]).sum(1) >= MATCHES) & (label != label[i])):
+                agreements = (own == own[:, i : i + 1]).sum(0, dtype=np.uint8)
+                for j in np.flatnonzero((agreements >= MATCHES) & (label != label[i])):
                     if label[j] != label[i]:
                         a.append(nodes[s][i : i + 1])
                         b.append(nodes[s][j : j + 1])
